@@ -47,7 +47,7 @@ def _close(a, b, rel=1e-9, abs_=1e-6):
     return a == b
 
 
-def assert_same(spark_rows, expected_rows, key, columns=None):
+def assert_same(spark_rows, expected_rows, key, columns=None, abs_tol=1e-6):
     """Compares Spark rows with expected dicts by key, column by column with float tolerance."""
     got = {tuple(_norm(r[k]) for k in key): r.asDict() for r in spark_rows}
     exp = {tuple(_norm(r[k]) for k in key): r for r in expected_rows}
@@ -60,6 +60,6 @@ def assert_same(spark_rows, expected_rows, key, columns=None):
     for k, e in exp.items():
         g = got[k]
         for c in cols:
-            if not _close(g[c], e[c]):
+            if not _close(g[c], e[c], abs_=abs_tol):
                 bad.append((k, c, g[c], e[c]))
     assert not bad, f"{len(bad)} mismatches, first: {bad[:5]}"

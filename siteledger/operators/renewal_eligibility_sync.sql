@@ -7,6 +7,5 @@ WITH o AS (
   FROM bookings b JOIN contract_items i ON i.item_id = b.origin_item_id
   WHERE upper(trim(b.origin)) = 'CONTRATO' AND upper(trim(b.status)) = 'ATIVA' AND b.origin_item_id IS NOT NULL)
 SELECT item_id, contract_id, bool_or(ok) AS eligible,
-       arg_max(CASE WHEN ok THEN booking_id END, CASE WHEN ok THEN end_date END) AS booking_id_unused,
        (SELECT x.booking_id FROM o x WHERE x.item_id = o.item_id AND x.ok ORDER BY x.end_date DESC, x.booking_id DESC LIMIT 1) AS booking_id
 FROM o GROUP BY item_id, contract_id

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from siteledger.functions.text import upper_trim
+from siteledger.operators import browse
 from siteledger.operators import reservations as rv
 from siteledger.sources.tables import Tables
 
@@ -51,3 +49,14 @@ def reservation_alerts(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS) ->
 
 def booking_page(spark: SparkSession, tables_dir: str, page: int = 3, size: int = 50) -> DataFrame:
     return rv.booking_page(Tables(spark, tables_dir).bookings, page, size)
+
+
+def item_filter(spark: SparkSession, tables_dir: str, text: str = "horizonte", statuses=("A",),
+                start_from="2025-01-01", start_to="2025-12-31") -> DataFrame:
+    items = Tables(spark, tables_dir).contract_items
+    rows = browse.filter_table(items, text, {"status": statuses}, {"start_date": (start_from, start_to)})
+    return rows.select("item_id", "contract_no", "brand", "status", "start_date")
+
+
+def item_facets(spark: SparkSession, tables_dir: str, columns=("status", "quota", "seller_id", "brand")) -> DataFrame:
+    return browse.facet_values(Tables(spark, tables_dir).contract_items, columns)

@@ -60,3 +60,22 @@ def item_filter(spark: SparkSession, tables_dir: str, text: str = "horizonte", s
 
 def item_facets(spark: SparkSession, tables_dir: str, columns=("status", "quota", "seller_id", "brand")) -> DataFrame:
     return browse.facet_values(Tables(spark, tables_dir).contract_items, columns)
+
+
+def renewal_holds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rv.renewal_holds(t.bookings, t.panels)
+
+
+def renewal_priority_run(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS) -> DataFrame:
+    """Periodic renewal run: create and realign renewal holds, then recompute the priority and
+    stored slot block of every open hold on the updated booking table."""
+    from siteledger.session import cut_lineage
+
+    t = Tables(spark, tables_dir)
+    holds = cut_lineage(rv.renewal_holds(t.bookings, t.panels))
+    updated = cut_lineage(rv.apply_renewal_holds(t.bookings, holds, as_of))
+    priority = rv.hold_priority(updated)
+    slots = rv.assign_slots(updated, t.panels).select("booking_id", "slot_start", "slot_end")
+    open_ = rv.open_holds(updated).select("booking_id", "reference", "site_id", "face", "hold_type", "start_date", "end_date")
+    return open_.join(priority, "booking_id", "left").join(slots, "booking_id", "left")

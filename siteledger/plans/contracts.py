@@ -3,11 +3,14 @@ statuses."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.operators import contracts as ct
 from siteledger.session import cut_lineage, scratch_path
+from siteledger.sources.merge import merge_upsert, write_version
 from siteledger.sources.staging_csv import csv_roundtrip
 from siteledger.sources.tables import Tables
 
@@ -90,3 +93,68 @@ def staging_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder and reads them back."""
     rows = Tables(spark, tables_dir).contract_rows
     return csv_roundtrip(rows, scratch_path(spark, "staging_csv"))
+
+
+def contract_control_load(spark: SparkSession, tables_dir: str, as_of=AS_OF, target_dir: str | None = None) -> DataFrame:
+    """The whole contract-control load.
+
+    Workbook rows are typed and keyed once; the blocking checks run before anything is
+    published; then contract headers are upserted (changed rows only), workbook items merged into
+    the item table, bookings consolidated and synced (contract bookings whose key left the source
+    are cancelled), bridges rebuilt and contract statuses recomputed.  Each output is written as
+    a new version under ``target_dir`` (a run folder under the shared checkpoint folder by
+    default); the returned summary counts rows per output and action.  Loading the same rows
+    again against the written versions reports every row unchanged.
+    """
+    t = Tables(spark, tables_dir)
+    st = ContractStage(t.contract_rows)
+    ct.assert_loadable(ct.contract_row_checks(st.clean, st.shared, st.row_slice, st.slices))
+    target_dir = target_dir or scratch_path(spark, "contract_control")
+    previous = _previous_versions(spark, target_dir)
+
+    headers = ct.contract_headers(st.keyed)
+    header_target = previous.get("contracts", headers.limit(0))
+    merged_headers = merge_upsert(header_target.drop("_action"), headers, ["contract_key"], mode="changed")
+
+    source_items = ct.item_source(st.keyed, t.panels)
+    item_target = previous.get("items")
+    if item_target is None:
+        item_target = t.contract_items
+    merged_items = ct.merge_items(source_items, item_target)
+
+    rows = ct.booking_rows(st.keyed, st.shared, st.row_slice)
+    bookings = ct.consolidate_bookings(rows, as_of)
+    booking_target = previous.get("bookings", bookings.limit(0))
+    synced = merge_upsert(booking_target.drop("_action"), bookings, ["booking_key"], mode="changed", on_missing="cancel")
+
+    bridges = ct.booking_bridges(st.keyed, st.shared, st.slices)
+    statuses = ct.contract_status(t.contract_items, as_of)
+
+    outputs = {
+        "contracts": merged_headers,
+        "items": merged_items.withColumnRenamed("action", "_action"),
+        "bookings": synced,
+        "bridges": bridges.withColumn("_action", F.lit("rebuilt")),
+        "statuses": statuses.withColumn("_action", F.lit("recomputed")),
+    }
+    summary = None
+    for name, df in outputs.items():
+        path = write_version(df, os.path.join(target_dir, name))
+        counts = spark.read.parquet(path).groupBy(F.col("_action").alias("action")).count().select(
+            F.lit(name).alias("output"), "action", F.col("count").alias("n_rows"), F.lit(path).alias("path")
+        )
+        summary = counts if summary is None else summary.unionByName(counts)
+    return summary
+
+
+def _previous_versions(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
+    """The newest written version of each output, if any (by folder modification order)."""
+    out = {}
+    for name in ("contracts", "items", "bookings"):
+        base = os.path.join(target_dir, name)
+        if not os.path.isdir(base):
+            continue
+        versions = sorted((os.path.getmtime(os.path.join(base, v)), v) for v in os.listdir(base) if v.startswith("version="))
+        if versions:
+            out[name] = spark.read.parquet(os.path.join(base, versions[-1][1]))
+    return out

@@ -48,3 +48,48 @@ def item_statuses(items: DataFrame, statuses: DataFrame) -> DataFrame:
     """Copies each document's contract status to the contract items signed with it."""
     s = statuses.select(F.upper(F.trim("doc")).alias("_doc"), F.col("final_status").alias("sign_status"))
     return items.join(s, F.upper(F.trim("sign_document_id")) == F.col("_doc"), "left").drop("_doc")
+
+
+def reconcile_status(spark: SparkSession, tables_dir: str, as_of="2026-10-01") -> DataFrame:
+    """Reconciles each contract's local status with the provider's latest status for its
+    signature document; the provider view is the newest callback code of the document."""
+    from pyspark.sql import Window
+
+    from siteledger.operators import contracts as ct
+
+    t = Tables(spark, tables_dir)
+    local = ct.contract_status(t.contract_items, as_of)
+    docs = t.contract_items.where(F.col("sign_document_id").isNotNull()).groupBy("contract_id").agg(
+        F.min(F.upper(F.trim("sign_document_id"))).alias("_doc")
+    )
+    parsed = wh.parse_webhooks(t.sign_webhooks, t.contract_items).where((F.col("state") == "OK") & F.col("code").isNotNull())
+    w = Window.partitionBy("_doc").orderBy(F.col("seq").desc())
+    latest = parsed.select(F.upper("doc").alias("_doc"), "code", "seq").withColumn("_rn", F.row_number().over(w)).where(
+        F.col("_rn") == 1
+    ).select("_doc", F.col("code").alias("provider_code"))
+    polled = docs.join(latest, "_doc").select("contract_id", "provider_code")
+    return wh.reconcile_status(local, polled)
+
+
+def signature_webhook_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole callback run: parse, fold contract statuses, append status history, update signer
+    state and copy statuses to contract items; outputs are written under a run folder and one
+    row per output gives its row count and location."""
+    t = Tables(spark, tables_dir)
+    parsed = wh.parse_webhooks(t.sign_webhooks, t.contract_items)
+    statuses = wh.contract_status_batch(parsed)
+    outputs = {
+        "events": parsed.select(*wh.PARSE_COLUMNS),
+        "errors": parsed.where(F.col("state") == "ERROR").select(*wh.PARSE_COLUMNS),
+        "statuses": statuses,
+        "history": wh.status_history(parsed),
+        "signers": wh.signer_state(parsed),
+        "items": item_statuses(t.contract_items, statuses).select("item_id", "contract_id", "sign_document_id", "sign_status"),
+    }
+    run = scratch_path(spark, "signature_run")
+    rows = []
+    for name, df in outputs.items():
+        path = os.path.join(run, name)
+        df.write.mode("errorifexists").parquet(path)
+        rows.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(rows, "output string, n_rows long, path string")

@@ -114,3 +114,12 @@ def test_item_merge_is_idempotent(spark, sf0001):
 def test_checks_report_rules(spark, sf001):
     rules = {r.rule for r in jobs.contract_row_checks(spark, sf001).collect()}
     assert rules <= {"BOTH_SHARED_SLICED", "SEQ_GAP", "BAD_MONEY", "BAD_DATE", "REVERSED"}
+
+
+def test_control_load_rerun_changes_nothing(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="control-")
+    jobs.contract_control_load(spark, sf0001, target_dir=target).collect()
+    second = {(r.output, r.action): r.n_rows for r in jobs.contract_control_load(spark, sf0001, target_dir=target).collect()}
+    assert {a for (o, a) in second if o == "contracts"} == {"unchanged"}
+    assert {a for (o, a) in second if o == "bookings"} == {"unchanged"}
+    assert {a for (o, a) in second if o == "items"} <= {"unchanged", "keep"}

@@ -322,3 +322,49 @@ def product_ranked_search(moves: DataFrame, term: str, k: int = 20) -> DataFrame
     w = Window.orderBy("match_rank", "product_code", "product_id")  # at most k rows
     return top.select(F.row_number().over(w).alias("position"), "product_id", "product_code",
                       F.col("match_rank").cast("int"))
+
+
+def expand_kits(lines: DataFrame, edges: DataFrame, max_depth: int = 1) -> DataFrame:
+    """Kit lines expanded into their components at line quantity times kit quantity, keeping
+    the parent line (level 0).  Each further level expands the previous one; a component that
+    is already an ancestor of the line is not expanded again (cycle guard).
+
+    ``lines``: line_id, order_id, product_id, quantity; ``edges``: parent_id, component_id,
+    quantity.
+    """
+    e = edges.select(F.col("parent_id").alias("product_id"), F.col("component_id"), F.col("quantity").alias("kit_qty"))
+    level = lines.select("line_id", "order_id", "product_id", F.col("quantity").cast("long").alias("quantity"),
+                         F.lit(0).alias("level"), F.lit(None).cast("long").alias("parent_product_id"),
+                         F.array(F.col("product_id")).alias("_path"))
+    out = level
+    for depth in range(1, max_depth + 1):
+        nxt = level.join(e, "product_id").where(~F.array_contains("_path", F.col("component_id"))).select(
+            "line_id", "order_id", F.col("component_id").alias("product_id"),
+            (F.col("quantity") * F.col("kit_qty")).cast("long").alias("quantity"), F.lit(depth).alias("level"),
+            F.col("product_id").alias("parent_product_id"), F.array_union("_path", F.array("component_id")).alias("_path"),
+        )
+        out = out.unionByName(nxt)
+        level = nxt
+    return out.drop("_path")
+
+
+def asset_parts(assets: DataFrame, asset_orders: DataFrame, moves: DataFrame) -> DataFrame:
+    """Parts supplied to each installed asset through its linked orders: product, quantity, lot,
+    serial and source stock of every accepted sale line, with the asset's owner and project.
+
+    ``assets``: asset_id, owner_id, project; ``asset_orders``: asset_id, order_id.
+    """
+    sales = replay(moves).where((F.col("status") == "ACCEPTED") & (F.col("kind_norm") == "VENDA") & F.col("order_id").isNotNull())
+    lines = sales.select("order_id", "movement_id", "product_id", "product_code", "quantity", "lot", "serial",
+                         F.col("from_location").alias("source_stock"), "moved_at")
+    linked = asset_orders.join(lines, "order_id")
+    parts = linked.groupBy("asset_id").agg(
+        F.sort_array(F.collect_list(F.struct("moved_at", "movement_id", "order_id", "product_id", "product_code", "quantity",
+                                             "lot", "serial", "source_stock"))).alias("parts"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.countDistinct("product_id").alias("n_products"),
+    )
+    return assets.join(parts, "asset_id", "left").select(
+        "asset_id", "owner_id", "project", F.coalesce("n_products", F.lit(0)).alias("n_products"),
+        F.coalesce("total_quantity", F.lit(0)).alias("total_quantity"), F.coalesce("parts", F.array()).alias("parts"),
+    )

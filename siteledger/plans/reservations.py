@@ -79,3 +79,20 @@ def renewal_priority_run(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS) -
     slots = rv.assign_slots(updated, t.panels).select("booking_id", "slot_start", "slot_end")
     open_ = rv.open_holds(updated).select("booking_id", "reference", "site_id", "face", "hold_type", "start_date", "end_date")
     return open_.join(priority, "booking_id", "left").join(slots, "booking_id", "left")
+
+
+def notification_outbox(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Runs the outbox stream over the bookings until it has consumed what is available, in a
+    fresh run folder under the shared checkpoint folder, and returns the queue oldest first."""
+    import os
+
+    from siteledger.session import scratch_path
+    from siteledger.streaming import outbox
+    from siteledger.streaming.sources import table_stream
+
+    run = scratch_path(spark, "outbox")
+    stream = table_stream(spark, tables_dir, "bookings", max_files_per_trigger)
+    outbox.run_outbox(stream, os.path.join(run, "out"), os.path.join(run, "checkpoint")).awaitTermination()
+    return outbox.queue(spark, os.path.join(run, "out")).select(
+        "alert_type", "booking_id", "recipient", "event_time", "queue_rank"
+    )

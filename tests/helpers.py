@@ -63,3 +63,22 @@ def assert_same(spark_rows, expected_rows, key, columns=None, abs_tol=1e-6):
             if not _close(g[c], e[c], abs_=abs_tol):
                 bad.append((k, c, g[c], e[c]))
     assert not bad, f"{len(bad)} mismatches, first: {bad[:5]}"
+
+
+def assert_same_rows(spark_rows, expected_rows, columns):
+    """Compares two multisets of rows (repeats count) on ``columns``, floats rounded to 9 places."""
+
+    def key(values):
+        out = []
+        for v in values:
+            v = _norm(v)
+            if isinstance(v, float):
+                v = round(v, 9)
+            out.append((v is None, str(type(v)), v if v is not None else 0))
+        return tuple(out)
+
+    got = sorted(key([r[c] for c in columns]) for r in spark_rows)
+    exp = sorted(key([r[c] for c in columns]) for r in expected_rows)
+    assert len(got) == len(exp), f"{len(got)} rows against {len(exp)}"
+    bad = [(g, e) for g, e in zip(got, exp) if g != e]
+    assert not bad, f"{len(bad)} differing rows, first: {bad[:2]}"

@@ -18,8 +18,9 @@ def _col(c) -> Column:
 def clean_text(c) -> Column:
     """No-break spaces become spaces, zero-width characters and byte-order marks are removed,
     edges are trimmed and a blank value becomes null."""
-    v = F.regexp_replace(_col(c), "\u00a0", " ")
-    v = F.regexp_replace(v, "[\u200b-\u200d\ufeff]", "")
+    # One character map: no-break space to space; zero-width characters and byte-order marks
+    # have no counterpart in the target string, so translate drops them.
+    v = F.translate(_col(c), "\u00a0\u200b\u200c\u200d\ufeff", " ")
     v = F.trim(v)
     return F.when(v == "", F.lit(None)).otherwise(v)
 

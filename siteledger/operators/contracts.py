@@ -256,8 +256,11 @@ def shared_groups(keyed: DataFrame) -> DataFrame:
         "file_name", "sheet_row", identity_hash(SHARED_IDENTITY).alias("gid"), ident_text.alias("ident_text"),
         reference_set(F.col("contract_no_filled")).alias("refs"),
     )
-    sized = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("gid"))).where(F.col("_n") >= 2)
-    return sized.drop("_n").groupBy("gid").applyInPandas(_shared_components, SHARED_SCHEMA)
+    # Equal sets never link, so only groups holding two or more distinct reference sets can form
+    # a component; copies of the same row (older workbooks) never reach Python.
+    distinct_sets = F.size(F.collect_set("refs").over(Window.partitionBy("gid")))
+    sized = rows.withColumn("_k", distinct_sets).where(F.col("_k") >= 2)
+    return sized.drop("_k").groupBy("gid").applyInPandas(_shared_components, SHARED_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------------

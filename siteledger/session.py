@@ -42,20 +42,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     takes with it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+        return path
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(path)
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in a run folder under the shared checkpoint folder
+    and return a DataFrame reading it.
 
-    Used after long chains (folds, iterative placement) so that a lost executor recomputes from
-    the checkpoint rather than from the first scan.
+    Used where a result feeds several later steps or ends a long chain, so that a lost executor
+    recomputes from the written table rather than from the first scan.  Writing the table
+    computes the plan once (an RDD checkpoint would compute it a second time to save it) and
+    keeps the data columnar.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -17,7 +17,7 @@ def spark():
     session = build_session("local[*]", "siteledger-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="siteledger-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="siteledger-ckpt-"))
     yield session
 
 

@@ -31,7 +31,7 @@ def test_cell_parsing(spark):
     raw = _raw(spark, [
         {"net_total": "R$ 1.234,56", "quota": " 635.0 ", "start_date": "46141", "end_date": "01/04/24"},
         {"net_total": "1.234", "start_date": "2022-12-01 00:00:00", "end_date": "31/02/2024", "tax_id": "12345678000190.0"},
-        {"net_total": "-", "start_date": "ontem", "status": "​ ativo "},
+        {"net_total": "-", "start_date": "ontem", "status": "\u200b ativo\u00a0 "},
     ])
     rows = ct.clean_contract_rows(raw).orderBy("sheet_row").collect()
     assert rows[0].net_total == Decimal("1234.56") and rows[0].quota == 635

@@ -11,6 +11,10 @@ ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑáàâãäéèêëí
 PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCNaaaaaeeeeiiiiooooouuuucn"
 
 
+# Characters trimmed from the edges of workbook cells: space, tab and line breaks.
+EDGE_WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -21,7 +25,7 @@ def clean_text(c) -> Column:
     # One character map: no-break space to space; zero-width characters and byte-order marks
     # have no counterpart in the target string, so translate drops them.
     v = F.translate(_col(c), "\u00a0\u200b\u200c\u200d\ufeff", " ")
-    v = F.trim(v)
+    v = F.trim(v, F.lit(EDGE_WHITESPACE))
     return F.when(v == "", F.lit(None)).otherwise(v)
 
 

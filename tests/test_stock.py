@@ -138,3 +138,39 @@ def test_curve_ends_at_current_stock(spark, sf001):
     for r in last.itertuples(index=False):
         assert r.balance == turnover[r.product_id]
     assert (curve.groupby("product_id").size() == 90).all()
+
+
+def test_turnover_and_serials_match_python(spark, sf001):
+    moves = pd.read_parquet(f"{sf001}/stock_moves.parquet")
+    status = python_replay(moves)
+    cutoff = pd.Timestamp("2026-12-16")
+    m0 = pd.Timestamp("2026-12-01")
+    stock_by, sales_by, lead_by = {}, {}, {}
+    for r in moves.itertuples(index=False):
+        if r.moved_at >= cutoff:
+            continue
+        if not pd.isna(r.lead_days):
+            lead_by[r.product_id] = max(lead_by.get(r.product_id, int(r.lead_days)), int(r.lead_days))
+        lead_by.setdefault(r.product_id, None)
+        st = status[r.movement_id][0]
+        if st != "ACCEPTED":
+            continue
+        kind, q = r.kind.strip().upper(), int(r.quantity)
+        delta = {"ENTRADA": q, "DEVOLUCAO": q, "SAIDA": -q, "VENDA": -q, "TRANSFERENCIA": 0, "AJUSTE": q}[kind]
+        stock_by[r.product_id] = stock_by.get(r.product_id, 0) + delta
+        if kind == "VENDA" and r.moved_at >= m0:
+            sales_by[r.product_id] = sales_by.get(r.product_id, 0) + q
+    got = {r.product_id: (r.stock, r.sales, r.lead) for r in jobs.stock_turnover(spark, sf001).collect()}
+    expected = {p: (stock_by.get(p, 0), sales_by.get(p, 0), lead_by[p]) for p in lead_by}
+    assert got == expected
+
+    serials = {}
+    for r in moves.sort_values(["moved_at", "movement_id"]).itertuples(index=False):
+        if status[r.movement_id][0] != "ACCEPTED" or r.serial is None or (isinstance(r.serial, float) and pd.isna(r.serial)):
+            continue
+        key = (r.product_id, r.serial.strip().upper())
+        first, n, _ = serials.get(key, (r.moved_at, 0, None))
+        to = r.to_location if isinstance(r.to_location, str) else None
+        serials[key] = (first, n + 1, (r.movement_id, to))
+    got_s = {(r.product_id, r.serial): (r.n_moves, r.last_movement_id, r.location) for r in jobs.trace_serials(spark, sf001).collect()}
+    assert got_s == {k: (n, last[0], last[1]) for k, (first, n, last) in serials.items()}

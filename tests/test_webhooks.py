@@ -72,3 +72,62 @@ def test_status_fold_example(spark):
     assert running == [6, 8, 8, 9, 9]
     history = wh.status_history(parsed).orderBy("hist_seq").collect()
     assert [(h.status_code, h.running_status) for h in history] == [(6, 6), (8, 8), (6, 8), (9, 9), (8, 9)]
+
+
+def _signers(node, out):
+    if isinstance(node, dict):
+        for k, v in node.items():
+            if isinstance(k, str) and k.lower() in ("signers", "assinantes") and isinstance(v, list):
+                out.extend(x for x in v if isinstance(x, dict))
+            _signers(v, out)
+    elif isinstance(node, list):
+        for v in node:
+            _signers(v, out)
+
+
+def test_signer_state_matches_python(spark, sf001):
+    events = pd.read_parquet(f"{sf001}/sign_webhooks.parquet")
+    items = pd.read_parquet(f"{sf001}/contract_items.parquet")
+    known = {d.strip().upper() for d in items.sign_document_id.dropna()}
+    parsed = _expected(events, known)
+
+    def ts(v):
+        try:
+            return dt.datetime.strptime(str(v).strip(), "%Y-%m-%d %H:%M:%S") if v is not None else None
+        except ValueError:
+            return None
+
+    state = {}
+    for r in events.itertuples(index=False):
+        doc, code, _, _ = parsed[r.event_id]
+        if doc is None:
+            continue
+        try:
+            payload = json.loads(r.payload) if isinstance(r.payload, str) else None
+        except ValueError:
+            payload = None
+        found = []
+        _signers(payload, found)
+        for s in found:
+            email = {k.lower(): v for k, v in s.items()}.get("email")
+            if email is None or not str(email).strip():
+                continue
+            key = (doc, str(email).strip().lower())
+            low = {k.lower(): v for k, v in s.items()}
+            cur = state.setdefault(key, {"sent": [], "viewed": [], "signed": [], "v": False, "s": False, "e": False})
+            for name, field in (("sent", "enviado_em"), ("viewed", "visualizado_em"), ("signed", "assinado_em")):
+                if low.get(field) is not None:
+                    t = ts(low[field])
+                    if t is not None:
+                        cur[name].append(t)
+            cur["v"] = cur["v"] or low.get("visualizado_em") is not None
+            cur["s"] = cur["s"] or low.get("assinado_em") is not None
+            cur["e"] = cur["e"] or code == 6
+    expected = {}
+    for key, c in state.items():
+        status = "signed" if c["s"] else "viewed" if c["v"] else "error" if c["e"] else "pending"
+        expected[key] = (min(c["sent"], default=None), min(c["viewed"], default=None), max(c["signed"], default=None),
+                         c["v"], c["s"], c["e"], status)
+    got = {(r.doc, r.email): (r.sent_at, r.viewed_at, r.signed_at, r.viewed, r.signed, r.error, r.status)
+           for r in jobs.signer_state(spark, sf001).collect()}
+    assert got == expected

@@ -66,14 +66,15 @@ def month_spine(spark: SparkSession, window_start, window_end) -> DataFrame:
 def change_points(df: DataFrame, keys: Sequence[str], s: str, e: str, weights: dict[str, Column]) -> DataFrame:
     """Per key and day, the summed change of each weight: ``+w`` at ``s`` and ``-w`` at ``e + 1``.
 
-    ``weights`` maps output names to weight expressions evaluated on the interval rows.
+    ``weights`` maps output names to weight expressions evaluated on the interval rows.  Both
+    change points come from one scan: each row emits a two-element array that is exploded, and
+    the partial sums run before the shuffle.
     """
     keys = list(keys)
-    named = df.select(*keys, F.col(s).alias("_s"), F.col(e).alias("_e"),
-                      *[w.alias(n) for n, w in weights.items()])
-    opens = named.select(*keys, F.col("_s").alias("day"), *[F.col(n) for n in weights])
-    closes = named.select(*keys, F.date_add("_e", 1).alias("day"), *[(-F.col(n)).alias(n) for n in weights])
-    return opens.unionByName(closes).groupBy(*keys, "day").agg(*[F.sum(n).alias(n) for n in weights])
+    opening = F.struct(F.col(s).alias("day"), *[w.alias(n) for n, w in weights.items()])
+    closing = F.struct(F.date_add(F.col(e), 1).alias("day"), *[(-w).alias(n) for n, w in weights.items()])
+    points = df.select(*keys, F.explode(F.array(opening, closing)).alias("_p")).select(*keys, "_p.*")
+    return points.groupBy(*keys, "day").agg(*[F.sum(n).alias(n) for n in weights])
 
 
 def segments(points: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:

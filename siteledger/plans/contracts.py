@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siteledger.operators import contracts as ct
 from siteledger.session import cut_lineage, scratch_path
-from siteledger.sources.merge import merge_upsert, write_version
+from siteledger.sources.merge import latest_version, merge_upsert, write_version
 from siteledger.sources.staging_csv import csv_roundtrip
 from siteledger.sources.tables import Tables
 
@@ -148,13 +148,10 @@ def contract_control_load(spark: SparkSession, tables_dir: str, as_of=AS_OF, tar
 
 
 def _previous_versions(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
-    """The newest written version of each output, if any (by folder modification order)."""
+    """The newest written version of each merged output, if any."""
     out = {}
     for name in ("contracts", "items", "bookings"):
-        base = os.path.join(target_dir, name)
-        if not os.path.isdir(base):
-            continue
-        versions = sorted((os.path.getmtime(os.path.join(base, v)), v) for v in os.listdir(base) if v.startswith("version="))
-        if versions:
-            out[name] = spark.read.parquet(os.path.join(base, versions[-1][1]))
+        current = latest_version(spark, os.path.join(target_dir, name))
+        if current is not None:
+            out[name] = current
     return out

@@ -110,3 +110,41 @@ def write_versioned(df: DataFrame, base_path: str, run_id: str) -> dict[str, str
     df.write.mode("overwrite").parquet(by_run)
     df.sparkSession.read.parquet(by_run).write.mode("overwrite").parquet(latest)
     return {"latest": latest, "by_run": by_run}
+
+
+def _version_folders(spark, base_path: str) -> list[tuple[int, str]]:
+    """(modification time, path) of the version folders under ``base_path``, listed through the
+    Hadoop file system so that shared storage of any scheme works."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [
+        (st.getModificationTime(), st.getPath().toString())
+        for st in fs.listStatus(path)
+        if st.isDirectory() and st.getPath().getName().startswith("version=")
+    ]
+
+
+def latest_version(spark, base_path: str):
+    """The newest version folder written under ``base_path`` by ``write_version``, or None."""
+    versions = _version_folders(spark, base_path)
+    if not versions:
+        return None
+    return spark.read.parquet(max(versions)[1])
+
+
+def upsert_table(source: DataFrame, base_path: str, keys: Sequence[str], mode: str = "changed",
+                 on_missing: str | None = None) -> tuple[str, DataFrame]:
+    """Merges ``source`` into the table kept under ``base_path`` and writes the result as its next
+    version; returns the new version's path and the action counts.  The first load inserts every
+    row; loading the same source again reports every row unchanged."""
+    spark = source.sparkSession
+    current = latest_version(spark, base_path)
+    if current is None:
+        current = source.limit(0)
+    merged = merge_upsert(current.drop("_action") if "_action" in current.columns else current, source, keys, mode, on_missing)
+    path = write_version(merged, base_path)
+    counts = spark.read.parquet(path).groupBy("_action").count()
+    return path, counts

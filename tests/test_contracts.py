@@ -123,3 +123,14 @@ def test_control_load_rerun_changes_nothing(spark, sf0001):
     assert {a for (o, a) in second if o == "contracts"} == {"unchanged"}
     assert {a for (o, a) in second if o == "bookings"} == {"unchanged"}
     assert {a for (o, a) in second if o == "items"} <= {"unchanged", "keep"}
+
+
+def test_upsert_table_versions(spark, sf0001):
+    from siteledger.sources.merge import upsert_table
+
+    headers = ct.contract_headers(ct.with_keys(ct.clean_rows(spark.read.parquet(f"{sf0001}/contract_rows.parquet"))))
+    base = tempfile.mkdtemp(prefix="headers-") + "/contracts"
+    _, first = upsert_table(headers, base, ["contract_key"])
+    _, second = upsert_table(headers, base, ["contract_key"])
+    assert {r._action for r in first.collect()} == {"insert"}
+    assert {r._action for r in second.collect()} == {"unchanged"}

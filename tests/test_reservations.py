@@ -113,3 +113,21 @@ def test_alert_recipients(spark, sf001):
     rows = jobs.reservation_alerts(spark, sf001).collect()
     assert all(r.recipient is not None for r in rows)
     assert len({(r.alert_type, r.booking_id, r.event_time) for r in rows}) == len(rows)
+
+
+def test_store_and_expire(spark, sf0001):
+    from siteledger.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    slots = rv.assign_slots(t.bookings, t.panels)
+    stored = rv.store_slots(t.bookings, slots)
+    assert stored.count() == t.bookings.count()
+    placed = {r.booking_id: (r.slot_start, r.slot_end) for r in slots.collect()}
+    for r in stored.where("booking_id is not null").collect():
+        if r.booking_id in placed:
+            assert (r.slot_start, r.slot_end) == placed[r.booking_id]
+    expiry = rv.reservation_expiry(t.bookings, t.panels, t.holidays, "2026-12-01 10:00:00")
+    updated, counts = rv.apply_expiry(t.bookings, expiry, "2026-12-01 10:00:00")
+    n_expired = expiry.where("expired").count()
+    assert sum(r["count"] if "count" in r else r.n for r in counts.collect()) == n_expired
+    assert updated.where("status = 'EXPIRADA'").count() >= n_expired

@@ -38,21 +38,6 @@ def parse_sheet_date(c, cleaned: bool = False) -> Column:
     return F.coalesce(serial, dmy4, dmy2, iso)
 
 
-def month_start(c) -> Column:
-    return F.trunc(c if not isinstance(c, str) else F.col(c), "month")
-
-
-def days_in_month(c) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.dayofmonth(F.last_day(c))
-
-
-def month_index(c) -> Column:
-    """12 * year + month: month differences that count boundaries crossed."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.year(c) * 12 + F.month(c)
-
-
 def add_months_minus_day(c, n: int) -> Column:
     """``add_months(start, n) - 1 day`` with the day clamped to the month end."""
     c = F.col(c) if isinstance(c, str) else c

@@ -31,5 +31,3 @@ def parse_int_truncated(c, cleaned: bool = False) -> Column:
     return num.try_cast("int")
 
 
-def half_up(c, scale: int) -> Column:
-    return F.round(c, scale)

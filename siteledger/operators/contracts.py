@@ -34,7 +34,6 @@ REQUIRED_COLUMNS = (
 DATE_COLUMNS = ("entry_date", "signed_date", "start_date", "end_date", "cancel_date")
 SHARED_IDENTITY = ("entry_date", "site_code", "face", "quota", "start_date", "end_date")
 SLICE_IDENTITY = ("entry_date", "quota", "site_code", "face", "document_type", "proposal_no", "company", "tax_id", "brand")
-STATUS_CODES = {"ATIVO": "A", "A": "A", "CANCELADO": "C", "C": "C"}
 BASE36 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SEP = "\u0001"
 

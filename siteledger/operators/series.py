@@ -15,7 +15,6 @@ from siteledger.operators.intervals import lit_date
 # Series codes of the central-bank time series used by the business.
 DAILY_RATE_A = "12"
 DAILY_RATE_B = "11"
-DOLLAR = "1"
 INFLATION_SERIES = ("433", "189")
 ACTIVITY_SERIES = ("24364", "24363")
 DEFAULT_RATE_SERIES = ("21082", "21083")

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# Provider event codes: 1 finished, 2 viewed, 3 cancelled, 4 signed, 5 sent, 6 error.
+# Provider event codes: 1 finished, 2 viewed, 3 cancelled, 4 signed, 5 sent, 6 error; the three
+# that move a contract map to concluded (8), cancelled (9) and signed (6).
 STATUS_BY_CODE = {1: 8, 3: 9, 4: 6}
 ERROR_CODE = 6
 CANCELLED, CONCLUDED = 9, 8
@@ -51,7 +52,9 @@ def parse_events(events: DataFrame, items: DataFrame) -> DataFrame:
     doc_id = F.trim("document_id")
     doc = F.coalesce(F.when(doc_id != "", doc_id), first_key_value(payload, "uuid"))
     code = first_key_value(payload, "type_post|tipo").try_cast("decimal(20,2)").try_cast("int")
-    status = F.when(code == 1, 8).when(code == 3, 9).when(code == 4, 6)
+    status = F.lit(None).cast("int")
+    for event_code, status_code in STATUS_BY_CODE.items():
+        status = F.when(code == event_code, F.lit(status_code)).otherwise(status)
     base = events.select(
         "event_id", doc.alias("doc"), code.alias("code"), status.alias("status_code"),
         F.coalesce(parse_event_time(F.col("event_time")), F.col("received_at")).alias("event_ts"),
@@ -79,18 +82,6 @@ def parse_webhooks(events: DataFrame, items: DataFrame) -> DataFrame:
 PARSE_COLUMNS = ("event_id", "doc", "code", "status_code", "event_ts", "state", "seq")
 
 
-def fold_status(old: Column, new: Column) -> Column:
-    """One step of the status fold: a null code keeps the status; cancelled always wins and is
-    final; concluded is final otherwise; else the larger code."""
-    return (
-        F.when(new.isNull(), old)
-        .when(old == CANCELLED, old)
-        .when(new == CANCELLED, new)
-        .when(old == CONCLUDED, old)
-        .otherwise(F.greatest(old, new))
-    )
-
-
 def running_status(parsed: DataFrame) -> DataFrame:
     """Adds ``running_status`` after each event of an ``OK`` document.  With the codes in use
     (6 signed, 8 concluded, 9 cancelled) the fold equals a running maximum, so it is a window

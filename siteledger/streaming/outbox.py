@@ -42,5 +42,7 @@ def queue(spark, out_dir: str) -> DataFrame:
 
 def mark_sent(outbox: DataFrame, delivered: DataFrame) -> DataFrame:
     """Flags the queued rows whose key was delivered."""
-    d = delivered.select(*OUTBOX_KEY).distinct().withColumn("sent", F.lit(True))
-    return outbox.join(d, OUTBOX_KEY, "left").withColumn("sent", F.coalesce("sent", F.lit(False)))
+    d = delivered.select(*[F.col(k).alias(f"_d_{k}") for k in OUTBOX_KEY]).distinct().withColumn("_sent", F.lit(True))
+    cond = [outbox[k].eqNullSafe(d[f"_d_{k}"]) for k in OUTBOX_KEY]
+    joined = outbox.join(d, cond, "left")
+    return joined.withColumn("sent", F.coalesce("_sent", F.lit(False))).drop("_sent", *[f"_d_{k}" for k in OUTBOX_KEY])

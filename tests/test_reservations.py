@@ -4,6 +4,7 @@ priority examples and alerts."""
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from siteledger.operators import reservations as rv
 from siteledger.plans import reservations as jobs
@@ -131,3 +132,25 @@ def test_store_and_expire(spark, sf0001):
     n_expired = expiry.where("expired").count()
     assert sum(r["count"] if "count" in r else r.n for r in counts.collect()) == n_expired
     assert updated.where("status = 'EXPIRADA'").count() >= n_expired
+
+
+def test_renewal_hold_example(spark):
+    # A six-month occupation of a static face, January to June 2026, made up for the test.
+    occupation = (1, "C1", 1, "1A", "CONTRATO", "ATIVA", dt.date(2026, 1, 1), dt.date(2026, 6, 30), None, None, None, 540,
+                  dt.datetime(2025, 12, 1), 1, None, None, 0, None, 10)
+    panels = spark.createDataFrame([(1, "estático", 1, ["1A"])], "site_id long, panel_type string, face_count int, faces array<string>")
+    row = rv.renewal_holds(_holds(spark, [occupation]), panels).first()
+    assert (row.start_date, row.end_date, row.action) == (dt.date(2026, 7, 1), dt.date(2026, 12, 31), "create")
+    assert row.hold_key.startswith("PREFRENOV-") and len(row.hold_key) == 54
+
+
+def test_campaign_messages_skip_sent_and_count_unread(spark, sf001):
+    items = spark.read.parquet(f"{sf001}/contract_items.parquet")
+    msgs = rv.campaign_messages(items, "2026-10-01")
+    n = msgs.count()
+    some = msgs.limit(3).select("message_key")
+    again = rv.campaign_messages(items, "2026-10-01", sent=some)
+    assert again.count() == n - some.count()
+    reads = msgs.limit(1).select(F.col("seller_id").alias("user_id"), "message_key")
+    unread = rv.unread_counts(msgs, reads)
+    assert unread.agg(F.sum("unread")).first()[0] == n - 1

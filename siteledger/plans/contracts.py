@@ -136,6 +136,7 @@ def contract_control_load(spark: SparkSession, tables_dir: str, as_of=AS_OF, tar
         "bookings": synced,
         "bridges": bridges.withColumn("_action", F.lit("rebuilt")),
         "statuses": statuses.withColumn("_action", F.lit("recomputed")),
+        "item_flags": ct.item_active_flags(t.contract_items, as_of).withColumn("_action", F.lit("recomputed")),
     }
     summary = None
     for name, df in outputs.items():

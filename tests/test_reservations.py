@@ -67,6 +67,7 @@ def _holds(spark, rows):
 
 
 def _hold(bid, start, end, created, hold_type=1, site=1, origin_booking=None):
+    """A hold row made up for the tests."""
     return (bid, f"R{bid}", site, "1A", "RESERVA", "ATIVA", start, end, None, None, None, 540, created, 1, None, None,
             hold_type, origin_booking, None)
 
@@ -82,6 +83,7 @@ def test_priority_example(spark):
 
 
 def _holidays(spark, rows):
+    """Holiday rows made up for the tests."""
     return spark.createDataFrame(
         rows, "day date, scope string, state string, city string, name string, active boolean, is_holiday boolean, "
               "is_optional boolean, counts_as_workday boolean")

@@ -68,6 +68,7 @@ def test_ledger_matches_python_replay(spark, request, which):
 
 
 def test_average_cost_example(spark):
+    # Two receipts made up for the test: 10 at 5, then 30 at 7.
     rows = [
         (1, dt.datetime(2025, 1, 1), 1, 7, "ENTRADA", 10, None, "CD", Decimal("5")),
         (2, dt.datetime(2025, 1, 2), 1, 7, "ENTRADA", 30, None, "CD", Decimal("7")),

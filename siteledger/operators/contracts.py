@@ -591,7 +591,8 @@ def infer_column_types(df: DataFrame, skip: Sequence[str] = ("file_name", "sheet
     cols = [c for c in df.columns if c not in skip]
     aggs = []
     for i, c in enumerate(cols):
-        v = F.trim(F.col(f"`{c}`").cast("string"))
+        # Trimmed of any Unicode white space at the edges (a no-break space included).
+        v = F.regexp_replace(F.col(f"`{c}`").cast("string"), r"^(?U)\s+|(?U)\s+$", "")
         v = F.when(v != "", v)
         is_ts = v.rlike(TIMESTAMP_PATTERN) & F.try_to_timestamp(v).isNotNull()
         aggs += [F.count(v).alias(f"v{i}"), F.count_if(v.rlike(NUMERIC_PATTERN)).alias(f"n{i}"),

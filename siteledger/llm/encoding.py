@@ -1,15 +1,16 @@
-"""Token ids of whole texts, with each distinct word encoded once per task.
+"""Token ids of whole texts, with each distinct word encoded once.
 
-The pre-tokenizers used here never let a token run from a visible character into following white
-space, so a text may be cut before every run of white space: the ids of the cuts, joined, are the
-ids of the whole text.  Natural text repeats its words, which makes a word cache several times
-faster than encoding texts one by one.
+The pre-tokenizers used here let no token run from a visible character into following white space, nor
+from a letter into a following punctuation mark.  So a text may be cut there: the ids of the cuts,
+joined, are the ids of the whole text.  Natural text repeats its words, which makes a word cache
+several times faster than encoding texts one by one.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -17,7 +18,10 @@ from tokenizers import Tokenizer
 
 # Unicode's White_Space characters, which tokenizers match as \s.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CACHE_CHARS = 6_000_000
+LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+MARKS = r"!-/:-@\[-`{-~"
+#: Words kept for later texts, about 80 MB.
+CACHED = 400_000
 
 
 def tokenizer_json(path: str) -> str:
@@ -41,10 +45,25 @@ class WordCachedEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        pattern = f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+" if spaces else f"[^{WHITE}]+"
-        self.words = re.compile(pattern).findall
+        before = f"[{WHITE}]*" if spaces else ""
+        pattern = f"{before}[{LETTERS}]+(?![^{WHITE}{MARKS}])|{before}[^{WHITE}]+"
+        self.words = re.compile(pattern + (f"|[{WHITE}]+" if spaces else "")).findall
+        # Between new words stands a mark that none of them holds and whose id tells them apart.
+        self.mark = "\n" if spaces else "|"
+        self.between = self.mark if spaces else f" {self.mark} "
+        (self.mark_id,) = self._ids(self.mark)
         self.cache: dict[str, bytes] = {}
-        self.chars = 0
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        plain = [w for w in words if self.mark not in w]
+        ids = np.array(self._ids(self.between.join(plain)), self.dtype)
+        cuts = [-1, *np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
+        size, data = self.dtype.itemsize, ids.tobytes()
+        found = {w: data[(a + 1) * size : b * size] for w, a, b in zip(plain, cuts[:-1], cuts[1:], strict=True)} if plain else {}
+        return found | {w: np.array(self._ids(w), self.dtype).tobytes() for w in words if self.mark in w}
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """The ids of each text (null: empty), each followed by ``end_id``."""
@@ -52,13 +71,16 @@ class WordCachedEncoder:
         out = []
         for at in range(0, len(texts), 500):
             cut = [self.words(t) if t else [] for t in texts[at : at + 500]]
-            new = list(set(chain.from_iterable(cut)) - self.cache.keys())
-            if self.chars > CACHE_CHARS:
-                self.cache.clear()
-                self.chars = 0
-                new = list(set(chain.from_iterable(cut)))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.cache[word] = np.array(found.ids, self.dtype).tobytes()
-                self.chars += len(word)
+            new = self._encode_words(list(set(chain.from_iterable(cut)).difference(self.cache)))
+            self.cache |= new
             out += [b"".join(map(self.cache.__getitem__, words)) + end for words in cut]
+            if len(self.cache) > CACHED:
+                for word in new:
+                    del self.cache[word]
         return out
+
+
+@lru_cache(maxsize=2)
+def word_encoder(spec: str, spaces: bool) -> WordCachedEncoder:
+    """An encoder that keeps its words for the later tasks of a worker process."""
+    return WordCachedEncoder(spec, spaces)

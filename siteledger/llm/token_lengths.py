@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteledger.llm.encoding import WordCachedEncoder, tokenizer_json
+from siteledger.llm.encoding import tokenizer_json, word_encoder
 
 
 def encoded_lengths(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
@@ -16,7 +16,7 @@ def encoded_lengths(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFra
     spec = tokenizer_json(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachedEncoder(spec, spaces=True)
+        encoder = word_encoder(spec, spaces=True)
         for batch in batches:
             n = [len(x) // encoder.dtype.itemsize for x in encoder.encode(batch["text"].to_pylist(), end_id)]
             yield pa.RecordBatch.from_arrays([pa.array(n, pa.int64())], ["n_tokens"])

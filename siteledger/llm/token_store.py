@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteledger.llm.encoding import WordCachedEncoder, tokenizer_json
+from siteledger.llm.encoding import tokenizer_json, word_encoder
 from siteledger.llm.tables import written
 from siteledger.session import scratch_path
 
@@ -48,7 +48,7 @@ def train_dictionary(docs: DataFrame, spec: str, end_id: int, documents: int, si
     which the first 8,000 characters count.  The bound keeps training on the driver small; the
     dictionary affects file size only.  Too few rows to train on give an empty dictionary."""
     picked = docs.orderBy(F.xxhash64("doc_id", "text")).select(F.substring("text", 1, 8000)).limit(documents)
-    samples = WordCachedEncoder(spec, spaces=True).encode([r[0] for r in picked.collect()], end_id)
+    samples = word_encoder(spec, spaces=True).encode([r[0] for r in picked.collect()], end_id)
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
@@ -57,7 +57,7 @@ def train_dictionary(docs: DataFrame, spec: str, end_id: int, documents: int, si
 
 def _frames(spec: str, dictionary: bytes, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachedEncoder(spec, spaces=True)
+        encoder = word_encoder(spec, spaces=True)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         press = zstandard.ZstdCompressor(level=3, dict_data=shared)
         for batch in batches:
@@ -110,7 +110,7 @@ def write_store(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, d
     """
     docs = docs.select("doc_id", "text")
     spec = tokenizer_json(tokenizer)
-    width = WordCachedEncoder(spec, spaces=True).dtype.itemsize
+    width = word_encoder(spec, spaces=True).dtype.itemsize
     dictionary = train_dictionary(docs, spec, end_id, dictionary_documents, dictionary_size)
     frames = docs.mapInArrow(_frames(spec, dictionary, end_id), "doc_id long, n_tokens long, frame binary")
     frames = written(frames.withColumn("row", F.monotonically_increasing_id()), "token-frames")

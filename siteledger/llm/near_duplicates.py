@@ -3,13 +3,15 @@
 Sets that are equal become one class, whose representative stands for all copies.  Then two steps
 find every link between classes:
 
-1. Each class is measured against the hubs of a few MinHash buckets.  That settles most of a group
-   of near copies with one comparison per member, and leaves each member with a known distance to
-   a hub.
+1. Each class is measured against the hubs of a few MinHash buckets, where the hub is the set that
+   shares most with others.  That settles most of a group of near copies with one comparison per
+   member, and leaves each member with a known distance to a hub.  Sets that just miss the hub are
+   measured against a few other members.
 2. An inverted index over the rarest shingles of each set, in which any two similar sets must meet,
    yields the remaining candidates.  Its lists skip sets of other sizes or with too little left
    after the meeting position, and members of one group.  What is known about two sets' distances
    to a common hub decides most other pairs, since Jaccard distance obeys the triangle inequality.
+   Of the rest, a few pairs of each group are measured first, because one link joins two groups.
 """
 
 from __future__ import annotations
@@ -29,10 +31,14 @@ from siteledger.llm.words import in_chunks, mix
 SHINGLE = 5
 #: Sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-HUB_BUCKETS = 4
+HUB_BUCKETS = 8
+#: Pairs of each group, besides its best, that are measured before all others.
+TRIES = 12
+CANDIDATE = "a long, b long, group_a long, group_b long, meetings long"
 #: Counters for the order of shingles by frequency: 4 MB, and as many parts to sum them in.
 COUNTERS, PARTS = 1 << 20, 64
-POSTING = np.dtype([("shingle", "<u8"), ("id", "<i8"), ("group", "<i8"), ("hub", "<i8"), ("distance", "<f4"), ("size", "<u4"), ("place", "<u4")])
+#: Half a hash tells shingles of a bucket apart; the few that it doesn't only add candidates.
+POSTING = np.dtype([("id", "<i8"), ("group", "<i8"), ("hub", "<i8"), ("distance", "<f4"), ("size", "<u4"), ("place", "<u4"), ("shingle", "<u4")])
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -125,12 +131,30 @@ def linked(measured: DataFrame) -> DataFrame:
     return measured.where(100 * F.col("common") >= PERCENT * F.col("together")).select("a", "b")
 
 
-def hub_pairs(described: DataFrame) -> DataFrame:
-    """Each class with the hubs, the least and the greatest id, of its MinHash buckets."""
-    buckets = described.where("size > 0").select("id", F.posexplode("least").alias("bucket", "value")).distinct()
-    hubs = buckets.groupBy("bucket", "value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    pairs = buckets.join(hubs, ["bucket", "value"]).select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b"))
-    return pairs.where("a != b").distinct()
+def shared_buckets(described: DataFrame) -> DataFrame:
+    """id, bucket, value and n for the MinHash buckets of n classes, two or more."""
+    key = ["bucket", "value"]
+    buckets = described.where("size > 0").select("id", F.posexplode("least").alias(*key)).distinct()
+    return written(buckets.join(buckets.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1"), key), "set-buckets")
+
+
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Classes with the hubs of at least two of their buckets, where the hub is the set whose buckets
+    are fullest."""
+    key = ["bucket", "value"]
+    scores = shared.groupBy("id").agg(F.sum("n").alias("score"))
+    hubs = shared.join(scores, "id").groupBy(*key).agg(F.max(F.struct("score", "id")).alias("hub"))
+    pairs = shared.join(hubs, key).select(F.col("hub.id").alias("a"), F.col("id").alias("b")).where("a != b")
+    return written(pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b"), "set-pairs")
+
+
+def second_pairs(shared: DataFrame, measured: DataFrame) -> DataFrame:
+    """Sets that just missed their hub, each with one other set from each of its buckets."""
+    missed = measured.where(100 * F.col("common") >= 50 * F.col("together")).select(F.col("b").alias("id"))
+    missed = missed.join(linked(measured).select(F.col("b").alias("id")), "id", "anti").distinct()
+    others = shared.groupBy("bucket", "value").agg(F.min("id").alias("a"))
+    pairs = shared.join(missed, "id").join(others, ["bucket", "value"]).select("a", F.col("id").alias("b")).where("a != b").distinct()
+    return written(pairs.join(measured, ["a", "b"], "anti"), "set-pairs")
 
 
 def remaining_pairs(texts: DataFrame, known: DataFrame, ranks: np.ndarray, buckets: int) -> DataFrame:
@@ -143,19 +167,20 @@ def remaining_pairs(texts: DataFrame, known: DataFrame, ranks: np.ndarray, bucke
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             info = {c: batch[c].to_numpy() for c in ("id", "group", "hub", "distance")}
-            rows = []
+            rows, to = [], [np.zeros(0, np.int64)]
             for i, s in enumerate(shingle_sets(batch["text"].to_pylist())):
                 order = np.argsort(ranks[(s & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56) | s >> np.uint64(8))
                 first = order[: len(s) - -(-PERCENT * len(s) // 100) + 1]
                 row = np.zeros(len(first), POSTING)
-                row["shingle"], row["size"], row["place"] = s[first], len(s), np.arange(len(first))
+                row["shingle"], row["size"], row["place"] = s[first] >> np.uint64(32), len(s), np.arange(len(first))
                 for c, values in info.items():
                     row[c] = values[i]
                 rows.append(row)
+                to.append((s[first] & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets)
             rows = np.concatenate(rows) if rows else np.zeros(0, POSTING)
-            to = (rows["shingle"] >> np.uint64(20)) % np.uint64(buckets)
+            to = np.concatenate(to)
             rows = rows[np.argsort(to, kind="stable")]
-            ends = np.cumsum(np.bincount(to.astype(np.int64), minlength=buckets))
+            ends = np.cumsum(np.bincount(to, minlength=buckets))
             data = [x.tobytes() for x in np.split(rows, ends[:-1])]
             yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(data, pa.binary())], ["bucket", "postings"])
 
@@ -176,8 +201,9 @@ def remaining_pairs(texts: DataFrame, known: DataFrame, ranks: np.ndarray, bucke
     rest = marked.where("listed").join(known, "id", "left").where("root is null or root = doc_id")
     rest = rest.select("id", "text", *[F.coalesce(c, "id").alias(c) for c in ("group", "hub")], F.coalesce("distance", F.lit(0.0)).alias("distance"))
     postings = alone.unionAll(rest).mapInArrow(post, "bucket int, postings binary").where("length(postings) > 0")
-    met = postings.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, "a long, b long")
-    return written(met.distinct(), "set-candidates")
+    met = postings.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, CANDIDATE)
+    keys = ["a", "b", "group_a", "group_b"]
+    return written(met.groupBy(*keys).agg(F.sum("meetings").alias("meetings")), "set-candidates")
 
 
 def _candidates(x: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -197,16 +223,26 @@ def _candidates(x: np.ndarray) -> Iterator[pa.RecordBatch]:
         enough = (100 + PERCENT) * np.minimum(rest[at], rest[other]) >= PERCENT * (size[at] + size[other])
         apart = np.abs(x["distance"][at] - x["distance"][other]) > limit + 1e-6
         keep = enough & (x["group"][at] != x["group"][other]) & ~(apart & (x["hub"][at] == x["hub"][other]))
-        a, b = x["id"][at[keep]], x["id"][other[keep]]
+        a, b = x[at[keep]], x[other[keep]]
         if len(a):
-            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            swap = a["id"] > b["id"]
+            a, b = np.where(swap, b, a), np.where(swap, a, b)
+            pairs, meetings = np.unique(np.stack([a["id"], b["id"], a["group"], b["group"]]), axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), pa.array(meetings)], [c.split()[0] for c in CANDIDATE.split(", ")])
         step += 1
 
 
+def _still_apart(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """The candidates whose ends lie in different groups, with these groups."""
+    for end in ("a", "b"):
+        now = groups.select(F.col("id").alias(end), F.col("component").alias("now"))
+        candidates = candidates.join(now, end, "left").withColumn(f"group_{end}", F.coalesce("now", end)).drop("now")
+    return written(candidates.where("group_a != group_b"), "set-candidates")
+
+
 def grouped(docs: DataFrame) -> DataFrame:
-    """Every document with text_key (a hash of its text), n_shingles and component_id, the smallest
-    doc_id that links lead to.
+    """Every document with text_key (a hash of its text), n_shingles, component_id, the smallest
+    doc_id that links lead to, and group, which also tells groups apart that repeat a doc_id.
 
     Words are runs without ASCII white space, A-Z in lower case.  Null, empty and blank texts have no
     shingles and link with nothing.  Copies share a component.  Rows without doc_id get the component
@@ -218,37 +254,47 @@ def grouped(docs: DataFrame) -> DataFrame:
     classes = sets.where("size > 0").groupBy("id").agg(F.min("doc_id").alias("root"), F.count("*").alias("copies"))
     classes = written(classes, "set-classes")
 
-    measured = measure(hub_pairs(sets), classes, texts)
+    shared = shared_buckets(sets)
+    measured = measure(hub_pairs(shared), classes, texts)
+    measured = measured.unionAll(measure(second_pairs(shared, measured), classes, texts))
     links = linked(measured)
     groups = written(components(links).withColumnRenamed("component", "group"), "set-groups")
     distance = 1 - F.col("common") / F.col("together")
-    hubs = measured.select(F.col("b").alias("id"), F.struct(F.col("a").alias("hub"), distance.alias("distance")).alias("known")).groupBy("id").agg(F.min("known").alias("known"))
+    hubs = measured.select(F.col("b").alias("id"), F.struct(distance.alias("distance"), F.col("a").alias("hub")).alias("known")).groupBy("id").agg(F.min("known").alias("known"))
     known = classes.join(groups, "id", "left").join(hubs, "id", "left").where("copies > 1 or group is not null or known is not null")
     known = written(known.select("id", "root", "group", "known.*"), "set-distances")
 
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     candidates = remaining_pairs(texts, known, shingle_ranks(described), buckets)
-    more = linked(measure(candidates, classes, texts))
-    final = components(links.unionAll(more))
+    for last in (False, True):
+        pairs = candidates.select("a", "b")
+        if not last:
+            pair = F.struct("a", "b")
+            some = F.explode(F.array(F.max_by(pair, "meetings"), *[F.max_by(pair, F.xxhash64("a", "b", F.lit(i))) for i in range(TRIES)])).alias("pair")
+            pairs = candidates.groupBy("group_a").agg(some).unionAll(candidates.groupBy("group_b").agg(some)).select("pair.*").distinct()
+        pairs = written(pairs, "set-pairs")
+        links = links.unionAll(linked(measure(pairs, classes, texts)))
+        final = components(links)
+        if not last:
+            candidates = _still_apart(candidates.join(pairs, ["a", "b"], "anti"), final)
     least = classes.join(final, "id").groupBy("component").agg(F.min("root").alias("first"))
-    roots = classes.join(final.join(least, "component"), "id", "left").select("id", F.coalesce("first", "root").alias("component_id"))
+    roots = classes.join(final.join(least, "component"), "id", "left").select("id", F.coalesce("first", "root").alias("component_id"), F.coalesce("component", "id").alias("group"))
     out = sets.join(roots, "id", "left")
     component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", "text_key", F.col("size").alias("n_shingles"), component.alias("component_id"))
+    return out.select("doc_id", "text_key", F.col("size").alias("n_shingles"), component.alias("component_id"), "group")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every document, as ``grouped`` defines them."""
-    return grouped(docs).drop("text_key")
+    return grouped(docs).drop("text_key", "group")
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, without near duplicates: of each group the one with the
     smallest doc_id stays.  Texts without words are no duplicates, but of rows that repeat doc_id and
     text only one stays."""
-    # Without doc_id, copies of a text are a group of their own.
-    group = [F.col("component_id"), F.when(F.col("component_id").isNull() | (F.col("n_shingles") == 0), F.col("text_key"))]
-    kept = grouped(docs).groupBy(*group).agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
+    wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key"))
+    kept = grouped(docs).groupBy("group", wordless.alias("wordless")).agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
     kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
     keyed = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_key"))
     same = F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_key") == F.col("kept_key"))

@@ -217,8 +217,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     by_array = sharded.mapInArrow(_sort_shards, "gram long, context long, place long")
     windows = contexts.where("data is null").select(*keys, "place", "window").distinct()
     twice = windows.groupBy("gram", "window").agg(F.count("*").alias("n")).where("n > 1").select("gram", "window")
-    places = by_array.unionAll(windows.join(twice, ["gram", "window"]).select(*keys, "place"))
-    partly = places.join(whole, keys, "anti").groupBy(*keys).agg(F.collect_set("place").alias("places"))
+    # Contexts that are repeated whole need no places, but their windows count.
+    places = by_array.join(whole, keys, "anti").unionAll(windows.join(whole, keys, "anti").join(twice, ["gram", "window"]).select(*keys, "place"))
+    partly = places.groupBy(*keys).agg(F.collect_set("place").alias("places"))
 
     decided = whole.withColumn("places", F.lit(None).cast("array<long>")).unionAll(partly)
     spans = F.when(F.col("places").isNull(), F.array(F.struct(F.col("start"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))))

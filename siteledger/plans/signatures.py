@@ -51,10 +51,8 @@ def item_statuses(items: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def reconcile_status(spark: SparkSession, tables_dir: str, as_of="2026-10-01") -> DataFrame:
-    """Reconciles each contract's local status with the provider's latest status for its
-    signature document; the provider view is the newest callback code of the document."""
-    from pyspark.sql import Window
-
+    """Reconciles each contract's local status with the provider's newest answer about its signature
+    document."""
     from siteledger.operators import contracts as ct
 
     t = Tables(spark, tables_dir)
@@ -62,11 +60,8 @@ def reconcile_status(spark: SparkSession, tables_dir: str, as_of="2026-10-01") -
     docs = t.contract_items.where(F.col("sign_document_id").isNotNull()).groupBy("contract_id").agg(
         F.min(F.upper(F.trim("sign_document_id"))).alias("_doc")
     )
-    parsed = wh.parse_webhooks(t.sign_webhooks, t.contract_items).where((F.col("state") == "OK") & F.col("code").isNotNull())
-    w = Window.partitionBy("_doc").orderBy(F.col("seq").desc())
-    latest = parsed.select(F.upper("doc").alias("_doc"), "code", "seq").withColumn("_rn", F.row_number().over(w)).where(
-        F.col("_rn") == 1
-    ).select("_doc", F.col("code").alias("provider_code"))
+    answers = t.sign_polls.where(F.col("status_id").isNotNull()).groupBy(F.upper(F.trim("document_id")).alias("_doc"))
+    latest = answers.agg(F.max_by("status_id", F.struct("polled_at", "poll_id")).alias("provider_code"))
     polled = docs.join(latest, "_doc").select("contract_id", "provider_code")
     return wh.reconcile_status(local, polled)
 

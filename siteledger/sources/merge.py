@@ -51,13 +51,10 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], mode
         if c not in target.columns:
             target = target.withColumn(c, F.lit(None).cast(source.schema[c].dataType))
     extra = [c for c in target.columns if c not in source.columns]
-    s, t = source.alias("s"), target.alias("t")
+    # Keys may be null, so each side carries a mark of its presence.
+    s, t = source.withColumn("_here", F.lit(True)).alias("s"), target.withColumn("_here", F.lit(True)).alias("t")
     joined = s.join(t, [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys], "full_outer")
-    in_s = F.col("s._in").isNotNull() if "_in" in source.columns else None
-    s_present = F.coalesce(*[F.col(f"s.{k}").isNotNull() for k in keys], F.lit(False))
-    t_present = F.coalesce(*[F.col(f"t.{k}").isNotNull() for k in keys], F.lit(False))
-    if in_s is not None:
-        s_present = in_s
+    s_present, t_present = (F.coalesce(F.col(f"{side}._here"), F.lit(False)) for side in "st")
     changed = _differs(values)
     if mode == "patch":
         changed = F.lit(False)
@@ -91,8 +88,10 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], mode
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose key is not yet in ``target`` (an idempotent append)."""
-    return rows.dropDuplicates(list(keys)).join(target.select(*keys), list(keys), "left_anti")
+    """Rows whose key is not yet in ``target`` (an idempotent append); null keys equal each other."""
+    held = target.select(*[F.col(k).alias(f"_held_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys]
+    return rows.dropDuplicates(list(keys)).join(held, same, "left_anti")
 
 
 def write_version(df: DataFrame, base_path: str, version: str | None = None) -> str:

@@ -23,6 +23,9 @@ TABLES = (
     "sign_webhooks",
     "customer_months",
     "stock_moves",
+    "contract_states",
+    "sign_polls",
+    "sent_messages",
 )
 
 
@@ -31,15 +34,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Reads one table.  A table stored as a single small file scans as one partition, which
-    would leave every per-row parse on one core; such a scan is spread round-robin over the
-    cluster's default parallelism.  Tables of many files already scan in parallel and are left
-    as they are (the check reads only the file listing)."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
-    return df
+    """Reads one table."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 class Tables:

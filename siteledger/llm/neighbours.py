@@ -52,8 +52,8 @@ def neighbour_graph(unit: np.ndarray, k: int = 10) -> np.ndarray:
     """The k nearest other rows of each row."""
     k = min(k, len(unit) - 1)
     found = []
-    for at in range(0, len(unit), 1024):
-        near = unit[at : at + 1024] @ unit.T
+    for at in range(0, len(unit), 256):
+        near = unit[at : at + 256] @ unit.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
         found.append(np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.zeros((len(near), 0), np.int64))
     return np.concatenate(found)

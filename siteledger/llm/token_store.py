@@ -47,7 +47,10 @@ def train_dictionary(docs: DataFrame, spec: str, end_id: int, documents: int, si
     """A shared dictionary from the serialized ids of ``documents`` documents, picked by a hash, of
     which the first 8,000 characters count.  The bound keeps training on the driver small; the
     dictionary affects file size only.  Too few rows to train on give an empty dictionary."""
-    picked = docs.orderBy(F.xxhash64("doc_id", "text")).select(F.substring("text", 1, 8000)).limit(documents)
+    pick = F.xxhash64("doc_id", "text").alias("pick")
+    # Only hashes are ordered, so that no texts but the picked ones reach the driver.
+    last = docs.select(pick).orderBy("pick").limit(documents).agg(F.max("pick")).first()[0]
+    picked = docs.where(pick <= F.lit(last)).select(F.substring("text", 1, 8000)).limit(documents)
     samples = word_encoder(spec, spaces=True).encode([r[0] for r in picked.collect()], end_id)
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()

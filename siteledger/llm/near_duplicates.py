@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from siteledger.llm.bitmaps import mark
 from siteledger.llm.components import components
-from siteledger.llm.tables import written
+from siteledger.llm.tables import by_key, written
 from siteledger.llm.words import in_chunks, mix
 
 SHINGLE = 5
@@ -120,10 +120,11 @@ def measure(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(common, pa.int64()), pa.array(together, pa.int64())], names)
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    roots = classes.join(ends, "id").select("id", F.col("root").alias("doc_id"))
-    wanted = mark(texts, roots, "id").where("listed").join(roots, ["id", "doc_id"]).select("id", "text")
+    roots = classes.join(by_key(ends), "id").select("id", F.col("root").alias("doc_id"))
+    wanted = mark(texts, roots, "id").where("listed").join(by_key(roots), ["id", "doc_id"]).select("id", "text")
     wanted = written(wanted.dropDuplicates(["id"]), "set-texts")
-    both = pairs.join(wanted.select(F.col("id").alias("b"), F.col("text").alias("other")), "b").join(wanted.withColumnRenamed("id", "a"), "a")
+    both = pairs.join(by_key(wanted.select(F.col("id").alias("b"), F.col("text").alias("other"))), "b")
+    both = both.join(by_key(wanted.withColumnRenamed("id", "a")), "a")
     return written(both.select("a", "b", "text", "other").mapInArrow(compare, ", ".join(f"{c} long" for c in names)), "set-overlaps")
 
 
@@ -135,7 +136,7 @@ def shared_buckets(described: DataFrame) -> DataFrame:
     """id, bucket, value and n for the MinHash buckets of n classes, two or more."""
     key = ["bucket", "value"]
     buckets = described.where("size > 0").select("id", F.posexplode("least").alias(*key)).distinct()
-    return written(buckets.join(buckets.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1"), key), "set-buckets")
+    return written(buckets.join(by_key(buckets.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")), key), "set-buckets")
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
@@ -143,8 +144,8 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
     are fullest."""
     key = ["bucket", "value"]
     scores = shared.groupBy("id").agg(F.sum("n").alias("score"))
-    hubs = shared.join(scores, "id").groupBy(*key).agg(F.max(F.struct("score", "id")).alias("hub"))
-    pairs = shared.join(hubs, key).select(F.col("hub.id").alias("a"), F.col("id").alias("b")).where("a != b")
+    hubs = shared.join(by_key(scores), "id").groupBy(*key).agg(F.max(F.struct("score", "id")).alias("hub"))
+    pairs = shared.join(by_key(hubs), key).select(F.col("hub.id").alias("a"), F.col("id").alias("b")).where("a != b")
     return written(pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b"), "set-pairs")
 
 
@@ -198,7 +199,7 @@ def remaining_pairs(texts: DataFrame, known: DataFrame, ranks: np.ndarray, bucke
 
     marked = mark(texts, known, "id")
     alone = marked.where("not listed").select("id", "text", F.col("id").alias("group"), F.col("id").alias("hub"), F.lit(0.0).alias("distance"))
-    rest = marked.where("listed").join(known, "id", "left").where("root is null or root = doc_id")
+    rest = marked.where("listed").join(by_key(known), "id", "left").where("root is null or root = doc_id")
     rest = rest.select("id", "text", *[F.coalesce(c, "id").alias(c) for c in ("group", "hub")], F.coalesce("distance", F.lit(0.0)).alias("distance"))
     postings = alone.unionAll(rest).mapInArrow(post, "bucket int, postings binary").where("length(postings) > 0")
     met = postings.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, CANDIDATE)
@@ -236,7 +237,7 @@ def _still_apart(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     """The candidates whose ends lie in different groups, with these groups."""
     for end in ("a", "b"):
         now = groups.select(F.col("id").alias(end), F.col("component").alias("now"))
-        candidates = candidates.join(now, end, "left").withColumn(f"group_{end}", F.coalesce("now", end)).drop("now")
+        candidates = candidates.join(by_key(now), end, "left").withColumn(f"group_{end}", F.coalesce("now", end)).drop("now")
     return written(candidates.where("group_a != group_b"), "set-candidates")
 
 
@@ -261,7 +262,7 @@ def grouped(docs: DataFrame) -> DataFrame:
     groups = written(components(links).withColumnRenamed("component", "group"), "set-groups")
     distance = 1 - F.col("common") / F.col("together")
     hubs = measured.select(F.col("b").alias("id"), F.struct(distance.alias("distance"), F.col("a").alias("hub")).alias("known")).groupBy("id").agg(F.min("known").alias("known"))
-    known = classes.join(groups, "id", "left").join(hubs, "id", "left").where("copies > 1 or group is not null or known is not null")
+    known = classes.join(by_key(groups), "id", "left").join(by_key(hubs), "id", "left").where("copies > 1 or group is not null or known is not null")
     known = written(known.select("id", "root", "group", "known.*"), "set-distances")
 
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -279,7 +280,7 @@ def grouped(docs: DataFrame) -> DataFrame:
             candidates = _still_apart(candidates.join(pairs, ["a", "b"], "anti"), final)
     least = classes.join(final, "id").groupBy("component").agg(F.min("root").alias("first"))
     roots = classes.join(final.join(least, "component"), "id", "left").select("id", F.coalesce("first", "root").alias("component_id"), F.coalesce("component", "id").alias("group"))
-    out = sets.join(roots, "id", "left")
+    out = sets.join(by_key(roots), "id", "left")
     component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return out.select("doc_id", "text_key", F.col("size").alias("n_shingles"), component.alias("component_id"), "group")
 
@@ -298,4 +299,4 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
     keyed = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_key"))
     same = F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_key") == F.col("kept_key"))
-    return keyed.join(kept, same, "semi").dropDuplicates(["own_id", "own_key"]).select("document.*")
+    return keyed.join(by_key(kept), same, "semi").dropDuplicates(["own_id", "own_key"]).select("document.*")

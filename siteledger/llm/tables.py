@@ -17,3 +17,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def by_key(side: DataFrame) -> DataFrame:
+    """A side of a join that grows with the data: both sides are shuffled and sorted by key, at any
+    size, and nothing is gathered in Spark's driver for a broadcast."""
+    return side.hint("merge")

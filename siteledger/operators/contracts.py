@@ -391,25 +391,29 @@ def item_source(keyed: DataFrame, panels: DataFrame) -> DataFrame:
     return items.join(sites, "site_code", "left").withColumn("status", status_letter(F.col("status")))
 
 
+ITEM_KEY = ("contract_no", "site_id", "face", "start_date", "end_date")
 ITEM_MATCH = ("_cno", "site_id", "face", "start_date", "end_date")
 ITEM_COMPARED = ("status", "end_date", "cancel_date", "quota", "net_total", "net_monthly")
 
 
 def merge_items(source: DataFrame, target: DataFrame) -> DataFrame:
     """Full outer merge of the workbook items into the item table by (contract number, site,
-    face, start, end).  Each key gets ``insert``, ``update``, ``unchanged`` or ``keep``."""
+    face, start, end).  Each key gets ``insert``, ``update``, ``unchanged`` or ``keep``; of target
+    rows that repeat a key the newest counts."""
     src = source.select("item_key", F.trim("contract_no").alias("_cno"), "site_id", "face", "start_date", "end_date",
                         "status", "cancel_date", "quota", "net_total", "net_monthly")
     src = src.groupBy(*ITEM_MATCH).agg(F.max_by(F.struct(*[c for c in src.columns if c not in ITEM_MATCH]), "item_key").alias("_s")).select(
         *ITEM_MATCH, "_s.*"
     )
     tgt = target.select(F.trim("contract_no").alias("_cno"), "site_id", F.col("face"), "start_date", "end_date",
-                        status_letter(F.col("status")).alias("status"), "cancel_date", "quota", "net_total", "net_monthly")
-    s, t = src.alias("s"), tgt.alias("t")
+                        status_letter(F.col("status")).alias("status"), "cancel_date", "quota", "net_total", "net_monthly",
+                        F.struct(*[c for c in ("updated_at", "item_id", "item_key") if c in target.columns]).alias("_age"))
+    held = [c for c in tgt.columns if c not in (*ITEM_MATCH, "_age")]
+    tgt = tgt.groupBy(*ITEM_MATCH).agg(F.max_by(F.struct(*held), "_age").alias("_t")).select(*ITEM_MATCH, "_t.*")
+    s, t = src.withColumn("_here", F.lit(True)).alias("s"), tgt.withColumn("_here", F.lit(True)).alias("t")
     cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in ITEM_MATCH]
     joined = s.join(t, cond, "full_outer")
-    in_s = F.col("s._cno").isNotNull() | F.col("s.item_key").isNotNull()
-    in_t = F.col("t._cno").isNotNull() | F.col("t.start_date").isNotNull() | F.col("t.site_id").isNotNull()
+    in_s, in_t = F.col("s._here").isNotNull(), F.col("t._here").isNotNull()
     changed = F.lit(False)
     for c in ("status", "cancel_date", "quota", "net_total", "net_monthly"):
         changed = changed | ~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}"))
@@ -482,6 +486,31 @@ def consolidate_bookings(rows: DataFrame, as_of) -> DataFrame:
     )
 
 
+def sync_bookings(bookings: DataFrame, current: DataFrame, panels: DataFrame, as_of) -> DataFrame:
+    """The next state of the bookings table, with ``_action``: new booking keys are inserted with the
+    next free ids, changed ones updated, and active contract bookings whose key left the source
+    cancelled.  Holds are never touched."""
+    from siteledger.functions.ranking import global_rank
+    from siteledger.sources.merge import merge_upsert
+
+    sites = panels.select(F.trim("site_code").alias("site_code"), "site_id").dropDuplicates(["site_code"])
+    source = bookings.join(sites, "site_code", "left").select(
+        F.col("booking_key").alias("reference"), "site_id", "face", F.lit("CONTRATO").alias("origin"), "status",
+        "start_date", "end_date", "quota",
+    )
+    left_source = (F.col("t.origin") == "CONTRATO") & (F.col("t.status") == "ATIVA")
+    merged = merge_upsert(current, source, ["reference"], on_missing="cancel", scope=F.coalesce(left_source, F.lit(False)))
+    now = F.lit(str(as_of))
+    merged = merged.withColumns({
+        "created_at": F.when(F.col("_action") == "insert", now.cast(current.schema["created_at"].dataType)).otherwise(F.col("created_at")),
+        "cancelled_at": F.when(F.col("_action") == "cancel", now.cast(current.schema["cancelled_at"].dataType)).otherwise(F.col("cancelled_at")),
+    })
+    last_id = current.agg(F.max("booking_id")).first()[0] or 0
+    new = global_rank(merged.where("_action = 'insert'"), [F.col("reference")], "_n")
+    new = new.withColumn("booking_id", F.col("_n") + F.lit(last_id)).drop("_n")
+    return merged.where("_action != 'insert'").unionByName(new)
+
+
 def booking_bridges(keyed: DataFrame, shared: DataFrame, slices: DataFrame) -> DataFrame:
     """Brand links of shared bookings and schedule rows of sliced bookings."""
     brands = keyed.join(shared.select("file_name", "sheet_row", "group_key"), ["file_name", "sheet_row"]).where(
@@ -539,15 +568,16 @@ def assert_loadable(checks: DataFrame) -> None:
         raise ValueError(f"contract rows violate load rules, e.g. {[r.asDict() for r in blocking]}")
 
 
-def contract_status(items: DataFrame, as_of, prior: DataFrame | None = None) -> DataFrame:
+def contract_status(items: DataFrame, as_of, prior: DataFrame | None = None, key: str = "contract_id") -> DataFrame:
     """Item activity and contract status codes as of a date: 7 when an item covers the date,
-    8 when every item has ended, else the prior code (1 by default).  Codes 9 and 10 are final."""
+    8 when every item has ended, else the prior code (1 by default).  Codes 9 and 10 are final.
+    ``key`` names the column that tells contracts apart."""
     from siteledger.operators.intervals import lit_date
 
     d = lit_date(as_of)
     stop = F.coalesce("cancel_date", "end_date")
     active = (upper_trim("status") == "A") & (F.col("start_date") <= d) & (stop.isNull() | (stop >= d))
-    per = items.groupBy("contract_id").agg(
+    per = items.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count_if(F.coalesce(active, F.lit(False))).alias("n_active"),
         F.min(F.coalesce(stop < d, F.lit(False))).alias("_all_ended"),
@@ -555,7 +585,7 @@ def contract_status(items: DataFrame, as_of, prior: DataFrame | None = None) ->
     if prior is None:
         per = per.withColumn("_prior", F.lit(1))
     else:
-        per = per.join(prior.select("contract_id", F.col("status_code").alias("_prior")), "contract_id", "left").withColumn(
+        per = per.join(prior.select(key, F.col("status_code").alias("_prior")), key, "left").withColumn(
             "_prior", F.coalesce("_prior", F.lit(1))
         )
     code = (
@@ -564,16 +594,16 @@ def contract_status(items: DataFrame, as_of, prior: DataFrame | None = None) ->
         .when(F.col("_all_ended"), 8)
         .otherwise(F.col("_prior"))
     )
-    return per.select("contract_id", "n_items", "n_active", code.cast("int").alias("status_code"))
+    return per.select(key, "n_items", "n_active", code.cast("int").alias("status_code"))
 
 
-def item_active_flags(items: DataFrame, as_of) -> DataFrame:
+def item_active_flags(items: DataFrame, as_of, keys: Sequence[str] = ("item_id", "contract_id")) -> DataFrame:
     from siteledger.operators.intervals import lit_date
 
     d = lit_date(as_of)
     stop = F.coalesce("cancel_date", "end_date")
     active = (upper_trim("status") == "A") & (F.col("start_date") <= d) & (stop.isNull() | (stop >= d))
-    return items.select("item_id", "contract_id", F.coalesce(active, F.lit(False)).alias("active"))
+    return items.select(*keys, F.coalesce(active, F.lit(False)).alias("active"))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siteledger.operators import contracts as ct
 from siteledger.session import cut_lineage, scratch_path
-from siteledger.sources.merge import latest_version, merge_upsert, write_version
+from siteledger.sources.merge import latest_version, merge_upsert, stored, write_version
 from siteledger.sources.staging_csv import csv_roundtrip
 from siteledger.sources.tables import Tables
 
@@ -53,21 +53,34 @@ def sliced_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ct.sliced_bookings(st.keyed, st.shared)
 
 
-def contract_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ct.contract_headers(_stage(spark, tables_dir).keyed)
+def contract_headers(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merges the contract headers into the table under ``target_dir``."""
+    keyed = ct.with_keys(ct.clean_rows(Tables(spark, tables_dir).contract_rows))
+    return stored(ct.contract_headers(keyed), "contracts", ["contract_key"], target_dir)
 
 
-def contract_item_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contract_item_merge(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Writes the merged items as a new version of the table under ``target_dir``."""
     t = Tables(spark, tables_dir)
     source = ct.item_source(ct.with_keys(ct.clean_rows(t.contract_rows)), t.panels)
-    merged = ct.merge_items(source, t.contract_items)
-    return merged.select("item_key", "contract_no", "site_id", "face", "start_date", "end_date", "status", "net_total", "action")
+    base = os.path.join(target_dir or scratch_path(spark, "tables"), "items")
+    target = latest_version(spark, base)
+    merged = ct.merge_items(source, t.contract_items if target is None else target)
+    return spark.read.parquet(write_version(merged, base)).select("item_key", "contract_no", "site_id", "face", "start_date", "end_date", "status", "net_total", "action")
 
 
-def consolidate_bookings(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def consolidate_bookings(spark: SparkSession, tables_dir: str, as_of=AS_OF, target_dir: str | None = None) -> DataFrame:
+    """Returns the bookings of the workbook rows and syncs them into the table under ``target_dir``,
+    which starts as the bookings table."""
     st = _stage(spark, tables_dir)
     rows = ct.booking_rows(st.keyed, st.shared, st.row_slice)
-    return ct.consolidate_bookings(rows, as_of)
+    bookings = cut_lineage(ct.consolidate_bookings(rows, as_of))
+    t = Tables(spark, tables_dir)
+    base = os.path.join(target_dir or scratch_path(spark, "tables"), "bookings")
+    current = latest_version(spark, base)
+    current = t.bookings if current is None else current.drop("_action")
+    write_version(ct.sync_bookings(bookings, current, t.panels, as_of), base)
+    return bookings
 
 
 def booking_bridges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,8 +113,9 @@ def contract_control_load(spark: SparkSession, tables_dir: str, as_of=AS_OF, tar
 
     Workbook rows are typed and keyed once; the blocking checks run before anything is
     published; then contract headers are upserted (changed rows only), workbook items merged into
-    the item table, bookings consolidated and synced (contract bookings whose key left the source
-    are cancelled), bridges rebuilt and contract statuses recomputed.  Each output is written as
+    the item table, bookings consolidated and synced into the bookings table (active contract
+    bookings whose key left the source are cancelled, holds stay), bridges rebuilt, and item flags
+    and contract statuses computed from the merged items; status codes 9 and 10 stay.  Each output is written as
     a new version under ``target_dir`` (a run folder under the shared checkpoint folder by
     default); the returned summary counts rows per output and action.  Loading the same rows
     again against the written versions reports every row unchanged.
@@ -120,15 +134,14 @@ def contract_control_load(spark: SparkSession, tables_dir: str, as_of=AS_OF, tar
     item_target = previous.get("items")
     if item_target is None:
         item_target = t.contract_items
-    merged_items = ct.merge_items(source_items, item_target)
+    merged_items = cut_lineage(ct.merge_items(source_items, item_target))
 
     rows = ct.booking_rows(st.keyed, st.shared, st.row_slice)
-    bookings = ct.consolidate_bookings(rows, as_of)
-    booking_target = previous.get("bookings", bookings.limit(0))
-    synced = merge_upsert(booking_target.drop("_action"), bookings, ["booking_key"], mode="changed", on_missing="cancel")
+    bookings = cut_lineage(ct.consolidate_bookings(rows, as_of))
+    synced = ct.sync_bookings(bookings, previous.get("bookings", t.bookings).drop("_action"), t.panels, as_of)
 
     bridges = ct.booking_bridges(st.keyed, st.shared, st.slices)
-    statuses = ct.contract_status(t.contract_items, as_of)
+    statuses = ct.contract_status(merged_items, as_of, previous.get("statuses"), key="contract_no")
 
     outputs = {
         "contracts": merged_headers,
@@ -136,7 +149,7 @@ def contract_control_load(spark: SparkSession, tables_dir: str, as_of=AS_OF, tar
         "bookings": synced,
         "bridges": bridges.withColumn("_action", F.lit("rebuilt")),
         "statuses": statuses.withColumn("_action", F.lit("recomputed")),
-        "item_flags": ct.item_active_flags(t.contract_items, as_of).withColumn("_action", F.lit("recomputed")),
+        "item_flags": ct.item_active_flags(merged_items, as_of, ct.ITEM_KEY).withColumn("_action", F.lit("recomputed")),
     }
     summary = None
     for name, df in outputs.items():
@@ -151,7 +164,7 @@ def contract_control_load(spark: SparkSession, tables_dir: str, as_of=AS_OF, tar
 def _previous_versions(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
     """The newest written version of each merged output, if any."""
     out = {}
-    for name in ("contracts", "items", "bookings"):
+    for name in ("contracts", "items", "bookings", "statuses"):
         current = latest_version(spark, os.path.join(target_dir, name))
         if current is not None:
             out[name] = current

@@ -1,10 +1,12 @@
-"""Macro series and market index jobs."""
+"""Macro series and market index jobs.  Loads merge their rows by key into a table under
+``target_dir``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.operators import market, series
+from siteledger.sources.merge import stored
 from siteledger.sources.tables import Tables
 
 
@@ -12,12 +14,13 @@ def latest_series_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.latest_values(Tables(spark, tables_dir).econ_series)
 
 
-def daily_rate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.daily_rates(Tables(spark, tables_dir).econ_series)
+def daily_rate_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    return stored(series.daily_rates(Tables(spark, tables_dir).econ_series), "daily_rates", ["day"], target_dir)
 
 
-def inflation_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.inflation_features(Tables(spark, tables_dir).econ_series)
+def inflation_features(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    features = series.inflation_features(Tables(spark, tables_dir).econ_series)
+    return stored(features, "inflation_features", ["series_id", "month"], target_dir)
 
 
 def activity_index_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,8 +35,8 @@ def series_refresh_bounds(spark: SparkSession, tables_dir: str, as_of="2026-12-1
     return series.refresh_bounds(Tables(spark, tables_dir).econ_series, as_of)
 
 
-def fx_quote_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.fx_quotes(Tables(spark, tables_dir).market_quotes)
+def fx_quote_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    return stored(market.fx_quotes(Tables(spark, tables_dir).market_quotes), "fx_quotes", ["quoted_at"], target_dir)
 
 
 def convert_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,13 +47,14 @@ def weighted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.weighted_index(Tables(spark, tables_dir).market_quotes)
 
 
-def ooh_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ooh_index_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return market.composite_index(t.market_quotes, t.econ_series)
+    return stored(market.composite_index(t.market_quotes, t.econ_series), "ooh_index", ["day"], target_dir)
 
 
-def ooh_global_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.global_index(market.convert_prices(Tables(spark, tables_dir).market_quotes))
+def ooh_global_index_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    index = market.global_index(market.convert_prices(Tables(spark, tables_dir).market_quotes))
+    return stored(index, "ooh_global_index", ["day"], target_dir)
 
 
 def benchmark_returns(spark: SparkSession, tables_dir: str, window_start="2025-01-01", window_end="2025-12-31") -> DataFrame:

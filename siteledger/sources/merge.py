@@ -9,12 +9,13 @@ same snapshot.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.session import scratch_path
+
 MODES = ("always", "changed", "patch", "update_only")
 
 
@@ -94,10 +95,11 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
     return rows.dropDuplicates(list(keys)).join(held, same, "left_anti")
 
 
-def write_version(df: DataFrame, base_path: str, version: str | None = None) -> str:
-    """Writes ``df`` as a new version folder under ``base_path`` and returns its path."""
-    version = version or uuid.uuid4().hex
-    path = os.path.join(base_path, f"version={version}")
+def write_version(df: DataFrame, base_path: str) -> str:
+    """Writes ``df`` as the next version folder under ``base_path`` and returns its path.  Of two
+    writers at the same time one fails, as both take the same number."""
+    numbers = [number for number, _, _ in _version_folders(df.sparkSession, base_path)]
+    path = os.path.join(base_path, f"version={max(numbers, default=0) + 1:08d}")
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -111,27 +113,22 @@ def write_versioned(df: DataFrame, base_path: str, run_id: str) -> dict[str, str
     return {"latest": latest, "by_run": by_run}
 
 
-def _version_folders(spark, base_path: str) -> list[tuple[int, str]]:
-    """(modification time, path) of the version folders under ``base_path``, listed through the
-    Hadoop file system so that shared storage of any scheme works."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base_path)
+def _version_folders(spark, base_path: str) -> list[tuple[int, bool, str]]:
+    """(number, whether completely written, path) of the version folders under ``base_path``, listed
+    through the Hadoop file system so that shared storage of any scheme works."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path = fs_path(base_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    return [
-        (st.getModificationTime(), st.getPath().toString())
-        for st in fs.listStatus(path)
-        if st.isDirectory() and st.getPath().getName().startswith("version=")
-    ]
+    folders = [st.getPath() for st in fs.listStatus(path) if st.isDirectory() and st.getPath().getName().startswith("version=")]
+    return [(int(f.getName().split("=")[1]), fs.exists(fs_path(f, "_SUCCESS")), f.toString()) for f in folders]
 
 
 def latest_version(spark, base_path: str):
-    """The newest version folder written under ``base_path`` by ``write_version``, or None."""
-    versions = _version_folders(spark, base_path)
-    if not versions:
-        return None
-    return spark.read.parquet(max(versions)[1])
+    """The highest completely written version under ``base_path``, or None."""
+    complete = [(number, path) for number, done, path in _version_folders(spark, base_path) if done]
+    return spark.read.parquet(max(complete)[1]) if complete else None
 
 
 def upsert_table(source: DataFrame, base_path: str, keys: Sequence[str], mode: str = "changed",
@@ -147,3 +144,10 @@ def upsert_table(source: DataFrame, base_path: str, keys: Sequence[str], mode: s
     path = write_version(merged, base_path)
     counts = spark.read.parquet(path).groupBy("_action").count()
     return path, counts
+
+
+def stored(rows: DataFrame, name: str, keys: Sequence[str], target_dir: str | None = None) -> DataFrame:
+    """Merges ``rows`` by key into the table ``name`` under ``target_dir`` (by default a run folder
+    under the shared checkpoint folder) and returns them as they were written."""
+    path, _ = upsert_table(rows, os.path.join(target_dir or scratch_path(rows.sparkSession, "tables"), name), keys)
+    return rows.sparkSession.read.parquet(path).where("_action != 'keep'").select(rows.columns)

@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 
 from siteledger.operators import contracts as ct
-from siteledger.sources.staging_csv import csv_roundtrip
 from siteledger.plans import contracts as jobs
+from siteledger.sources.merge import latest_version
+from siteledger.sources.staging_csv import csv_roundtrip
 
 RAW = ", ".join(f"{c} {'int' if c == 'sheet_row' else 'string'}" for c in ct.RAW_COLUMNS)
 
@@ -105,10 +106,13 @@ def test_staging_csv_round_trip(spark, odd_dir):
     assert sorted(map(norm, back.collect()), key=str) == sorted(map(norm, rows.collect()), key=str)
 
 
-def test_item_merge_is_idempotent(spark, sf0001):
-    merged = jobs.contract_item_merge(spark, sf0001)
+def test_item_merge_is_idempotent(spark, sf001):
+    target = tempfile.mkdtemp(prefix="items-")
+    merged = jobs.contract_item_merge(spark, sf001, target_dir=target)
     assert merged.groupBy("contract_no", "site_id", "face", "start_date", "end_date").count().where("count > 1").count() == 0
     assert set(r.action for r in merged.select("action").distinct().collect()) <= {"insert", "update", "unchanged", "keep"}
+    again = jobs.contract_item_merge(spark, sf001, target_dir=target)
+    assert {r.action for r in again.select("action").distinct().collect()} <= {"unchanged", "keep"}
 
 
 def test_checks_report_rules(spark, sf001):
@@ -118,13 +122,27 @@ def test_checks_report_rules(spark, sf001):
 
 def test_control_load_rerun_changes_nothing(spark, sf0001):
     target = tempfile.mkdtemp(prefix="control-")
-    jobs.contract_control_load(spark, sf0001, target_dir=target).collect()
+    first = {(r.output, r.action): r.n_rows for r in jobs.contract_control_load(spark, sf0001, target_dir=target).collect()}
+    held = spark.read.parquet(f"{sf0001}/bookings.parquet")
+    active = held.where("origin = 'CONTRATO' and status = 'ATIVA'").count()
+    assert first["bookings", "cancel"] == active and first["bookings", "keep"] == held.count() - active
+    now = latest_version(spark, f"{target}/bookings")
+    assert now.count() == now.select("booking_id").distinct().count() == held.count() + first["bookings", "insert"]
+    assert now.where("origin = 'RESERVA'").drop("_action").exceptAll(held.where("origin = 'RESERVA'").select(now.drop("_action").columns)).count() == 0
     second = {(r.output, r.action): r.n_rows for r in jobs.contract_control_load(spark, sf0001, target_dir=target).collect()}
     assert {a for (o, a) in second if o == "contracts"} == {"unchanged"}
-    assert {a for (o, a) in second if o == "bookings"} == {"unchanged"}
+    assert {a for (o, a) in second if o == "bookings"} == {"unchanged", "keep"}
+    assert second["bookings", "unchanged"] == first["bookings", "insert"]
     assert {a for (o, a) in second if o == "items"} <= {"unchanged", "keep"}
 
 
+def test_final_statuses_stay(spark):
+    items = spark.sql("select 'A' status, date'2026-01-01' start_date, date'2026-12-31' end_date, cast(null as date) cancel_date, explode(array('7', '9', '10')) contract_no")
+    prior = spark.sql("select c contract_no, cast(c as int) status_code from (select explode(array('9', '10')) c)")
+    rows = ct.contract_status(items, "2026-10-01", prior, key="contract_no").collect()
+    assert {r.contract_no: r.status_code for r in rows} == {"7": 7, "9": 9, "10": 10}
+
+
 def test_upsert_table_versions(spark, sf0001):
     from siteledger.sources.merge import upsert_table
 

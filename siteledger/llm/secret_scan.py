@@ -30,10 +30,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
 )
-#: Published formats: access tokens of a code host, and headers of private key files.
+#: A private key from its header through its END line.  Where that line is missing, the key ends with
+#: its base64 block: long runs, and a last one that is padded or ends its line.  Possessive
+#: quantifiers keep the search linear and off the stack in texts of any size.
+PRIVATE_KEY = (
+    r"(?m)-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"""|(?:[\s\\"'>#*,;]*(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)*+"""
+    r"""(?:(?:[\s\\"'>#*,;]*[A-Za-z0-9+/]{20,}+=*+)++"""
+    r"""(?:[\s\\"'>#*,;]*[A-Za-z0-9+/]++(?:=+|["',;\x20]*$))?)?)"""
+)
+#: Published formats: access tokens of a code host, and private key files.
 FORMAT_RULES = (
     Rule("hosted", r"ghp_[A-Za-z0-9]+", 0, 40),
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("pem", PRIVATE_KEY, 0, 1),
 )
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 

@@ -10,7 +10,7 @@ GAP = "\0"
 MOST = 32
 
 _ATOM = re.compile(r"\\x[0-9A-Fa-f]{2}|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\(\?[a-z]+\)|\((?:\?:)?|.", re.S)
-_REPEAT = re.compile(r"[?*+]|\{\d+(?:,\d*)?\}")
+_REPEAT = re.compile(r"([?*+]|\{\d+(?:,\d*)?\})\+?")
 
 
 def _join(left: list[str], right: list[str]) -> list[str]:
@@ -39,9 +39,9 @@ def _alternatives(pattern: str, at: int) -> tuple[list[str], int]:
             found = [atom[-1]]
         if repeat := _REPEAT.match(pattern, at):
             at = repeat.end()
-            if repeat[0] == "?":
+            if repeat[1] == "?":
                 found = ["", *found] if found != [GAP] else found
-            elif repeat[0] == "*" or repeat[0].startswith("{0"):
+            elif repeat[1] == "*" or repeat[1].startswith("{0"):
                 found = [GAP]
             else:
                 found = [x + GAP for x in found]
@@ -53,7 +53,7 @@ def trigram_query(pattern: str) -> list[list[str]] | None:
     """What a lower-cased text must hold for ``pattern`` to match it in any case: all trigrams of one
     of the lists.  None when some match needs no trigram, so that every text has to be scanned.
 
-    Reads literals, classes, groups, alternation and the greedy quantifiers.
+    Reads literals, classes, groups, alternation and the greedy and possessive quantifiers.
     """
     query = []
     for text in _alternatives(pattern, 0)[0]:

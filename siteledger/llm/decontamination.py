@@ -1,9 +1,9 @@
 """Finds benchmark items that occur in documents, whole or with a few words changed.
 
 The random walk of Chakraborty, Goldenberg and Koucky embeds a word sequence so that few edits turn
-into few differing places.  Every window that could hold an item is embedded as the item is; windows
-and items that agree in a few sampled places of one of several walks become candidates, and an exact
-edit distance decides.
+into few differing places.  Items are embedded from many of their words on, so that all of an item
+takes part, and texts from every word on that could be part of an item.  Where both agree in a few
+sampled places of one of several walks, they become candidates, and an exact edit distance decides.
 """
 
 from __future__ import annotations
@@ -22,32 +22,38 @@ from siteledger.llm.words import NO_WORD, hash_words, in_chunks, mix
 EDITS = 0.2
 #: Shorter items can't be told from chance phrases and match nothing.
 LEAST_WORDS = 8
+#: Items from this length on are searched by parts of one size.
+LONG_WORDS = 20
+#: Candidates that begin within so many words of a text are verified at once.
+PART = 16
 #: Walks and sampled places: items with a tenth of their words changed are found in 99 of 100 cases,
-#: with a fifth changed in 93 or more.
+#: with a fifth changed in 93 or more, wherever in the item the changes are.
 WALKS, PLACES = 16, 3
 #: Items held in memory at a time; more are searched in several passes.
 BLOCK = 50_000
 FOUND = "doc_id long, item_id long, item_words int, edits int, first_word int"
 
 
-def edits_within(item: np.ndarray, text: np.ndarray) -> int:
+def edits_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """The least number of words to insert, delete or replace to turn the item into some part of the
-    text (Myers' bit-parallel recurrence over whole numbers as long as the item)."""
+    text, and where the first such part ends (Myers' bit-parallel recurrence over whole numbers as long
+    as the item)."""
     places: dict[int, int] = {}
     for i, word in enumerate(item.tolist()):
         places[word] = places.get(word, 0) | 1 << i
     full, last = (1 << len(item)) - 1, 1 << (len(item) - 1)
     up, down, now = full, 0, len(item)
-    best = now
-    for word in text.tolist():
+    best, end = now, 0
+    for at, word in enumerate(text.tolist(), 1):
         same = places.get(word, 0)
         across = (((same & up) + up) ^ up) | same | down
         rise, fall = down | ~(across | up) & full, up & across
         now += bool(rise & last) - bool(fall & last)
-        best = min(best, now)
+        if now < best:
+            best, end = now, at
         rise, fall = rise << 1 & full, fall << 1 & full
         up, down = fall | ~((same | down) | rise) & full, rise & (same | down)
-    return best
+    return best, end
 
 
 class Items:
@@ -62,56 +68,106 @@ class Items:
         sizes = np.array([len(w) for w in self.words])
         least = LEAST_WORDS
         while least <= sizes.max(initial=0):
-            members = np.flatnonzero((sizes >= least) & (sizes < least * 1.25))
+            most = least * 1.25 if least < LONG_WORDS else np.inf
+            members = np.flatnonzero((sizes >= least) & (sizes < most))
             if len(members):
-                self.groups.append(self._group(members, sizes[members]))
-            least = int(np.ceil(least * 1.25))
+                self.groups.append(self._group(members, sizes[members], least))
+            least = int(np.ceil(most)) if most < np.inf else sizes.max() + 1
 
-    def _group(self, members: np.ndarray, sizes: np.ndarray) -> tuple:
+    def _group(self, members: np.ndarray, sizes: np.ndarray, least: int) -> tuple:
         limits = np.cumsum([0, *(sizes + 64)])
         line = np.zeros(limits[-1], np.uint64)  # zeros keep the walks of neighbours apart
+        steps = int(1.4 * least)
+        span = steps // 2 + 1  # words that a walk passes on average
+        starts, owners, offsets = [], [], []
         for at, i in zip(limits, members, strict=False):
-            line[at : at + len(self.words[i])] = self.words[i]
+            size = len(self.words[i])
+            line[at : at + size] = self.words[i]
             self.known[(self.words[i] & np.uint64(0xFFFFF)).astype(np.int64)] = True
-        least, most = int(sizes.min()), int(sizes.max())
+            # Overlapping walks from the first word to the last: wherever the edits are, some walk meets few.
+            own = sorted({*range(0, size - span, max(1, span // 3)), size - span})
+            starts += [at + o for o in own]
+            owners += [i] * len(own)
+            offsets += own
+        starts, owners, offsets = np.array(starts), np.array(owners), np.array(offsets)
         walks = []
         for seed in range(WALKS):
-            steps = min(40, int(1.4 * least))
             places = np.random.default_rng((seed, steps)).choice(steps, PLACES, replace=False)
             met = {int(place): np.zeros(1 << 16, bool) for place in places}
-            _, keys = embed(line, limits[:-1], seed, met, learn=True)
-            order = np.argsort(keys)
-            walks.append((seed, met, keys[order], members[order]))
-        return least, max(1, least - int(EDITS * most)), walks
+            _, keys = embed(line, starts, seed, met, learn=True)
+            order = np.argsort(keys, kind="stable")
+            walks.append((seed, met, keys[order], owners[order], offsets[order]))
+        return span, max(1, span - int(np.ceil(EDITS * span)) - 1), walks
 
     def search(self, words: np.ndarray, limits: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
-        """(text, item) to (edits, first word of the window) for every item found in the texts."""
+        """(text, item) to (edits, first word of the closest part) for every item found in the texts."""
         found: dict[tuple[int, int], tuple[int, int]] = {}
         if not len(words):
             return found
         known = np.concatenate([[0], np.cumsum(self.known[(words & np.uint64(0xFFFFF)).astype(np.int64)])])
         padded = np.concatenate([words, np.zeros(64, np.uint64)])
-        for least, needed, walks in self.groups:
-            # A window can't be an item's when too few of its words occur in any item.
-            end = np.minimum(np.arange(len(words)) + least, len(words))
+        short = (words & np.uint64(0xFFFF)).astype(np.int64)
+        parts = int(np.diff(limits).max()) // PART + 1
+        for span, needed, walks in self.groups:
+            # A window can't be part of an item when too few of its words occur in any item.
+            end = np.minimum(np.arange(len(words)) + span, len(words))
             starts = np.flatnonzero(known[end] - known[:-1] >= needed)
-            for seed, met, keys, members in walks:
+            pairs = []
+            for seed, met, keys, owners, offsets in walks:
                 left, mine = embed(padded, starts, seed, met)
                 low, high = np.searchsorted(keys, mine), np.searchsorted(keys, mine, "right")
-                for at in np.flatnonzero(high > low):
-                    self._verify(words, limits, int(left[at]), members[low[at] : high[at]], found)
+                times = high - low
+                same = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+                place = np.repeat(left, times)
+                text = np.searchsorted(limits, place, "right") - 1
+                part = np.maximum(place - offsets[same] - limits[text], 0) // PART
+                pairs.append(np.unique((owners[same] * len(limits) + text) * parts + part))
+            owner, rest = np.divmod(np.unique(np.concatenate(pairs)), len(limits) * parts)
+            text, part = np.divmod(rest, parts)
+            edge = np.flatnonzero(np.diff(owner, prepend=-1, append=-1))
+            for a, b in zip(edge[:-1], edge[1:], strict=True):
+                i = int(owner[a])
+                for at in a + self._likely(short, limits, i, text[a:b], part[a:b] * PART):
+                    self._verify(words, limits, i, int(text[at]), int(part[at]) * PART, found)
         return found
 
-    def _verify(self, words: np.ndarray, limits: np.ndarray, start: int, members: np.ndarray, found: dict) -> None:
-        text = int(np.searchsorted(limits, start, "right")) - 1
-        for i in members.tolist():
-            if found.get((text, i), (1,))[0] == 0:
-                continue
-            item, allowed = self.words[i], int(EDITS * len(self.words[i]))
-            window = words[max(limits[text], start - allowed) : min(limits[text + 1], start + len(item) + allowed)]
-            edits = edits_within(item, window)
-            if edits <= allowed:
-                found[text, i] = min(found.get((text, i), (edits, start - int(limits[text]))), (edits, start - int(limits[text])))
+    def _window(self, limits: np.ndarray, i: int, text: np.ndarray | int, start: np.ndarray | int) -> tuple:
+        """Where the item can lie in a text when it begins in the ``PART`` words from ``start`` on."""
+        size, allowed = len(self.words[i]), int(EDITS * len(self.words[i]))
+        first = limits[text]
+        return np.maximum(first, first + start - allowed), np.minimum(limits[text + 1], first + start + PART + size + allowed)
+
+    def _likely(self, short: np.ndarray, limits: np.ndarray, i: int, text: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The candidates with as many of the item's words as every match has."""
+        item = self.words[i]
+        held = np.zeros(1 << 16, bool)
+        held[(item & np.uint64(0xFFFF)).astype(np.int64)] = True
+        begin, end = self._window(limits, i, text, start)
+        width = int((end - begin).max())
+        if len(text) * width < len(short):
+            at = begin[:, None] + np.arange(width)
+            count = (held[short[np.minimum(at, len(short) - 1)]] & (at < end[:, None])).sum(axis=1)
+        else:
+            sums = np.concatenate([[0], np.cumsum(held[short])])
+            count = sums[end] - sums[begin]
+        return np.flatnonzero(count >= len(item) - int(EDITS * len(item)))
+
+    def _verify(self, words: np.ndarray, limits: np.ndarray, i: int, text: int, start: int, found: dict) -> None:
+        """Looks for the item where it begins in the ``PART`` words from ``start`` on."""
+        if found.get((text, i), (1,))[0] == 0:
+            return
+        item, allowed = self.words[i], int(EDITS * len(self.words[i]))
+        first = int(limits[text])
+        begin, end = map(int, self._window(limits, i, text, start))
+        window = words[begin:end]
+        held = set(window.tolist())
+        if sum(word in held for word in item.tolist()) < len(item) - allowed:
+            return
+        edits, end = edits_within(item, window)
+        if edits <= allowed:
+            # Read backwards from its end, the closest part ends where it begins.
+            new = edits, begin - first + end - edits_within(item[::-1], window[:end][::-1])[1]
+            found[text, i] = min(found.get((text, i), new), new)
 
 
 def embed(words: np.ndarray, starts: np.ndarray, seed: int, met: dict[int, np.ndarray], learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +202,7 @@ def item_blocks(benchmark: DataFrame) -> list[tuple[list, list]]:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, item_words, edits and
-    first_word, the number of the word from which on the closest window was taken.
+    first_word, the number of the word where the closest part of the document begins.
 
     Words are runs of letters and digits, A-Z in lower case; up to a fifth of an item's words may be
     changed.  Items of fewer than eight words, null and empty texts match nothing.  Repeated rows

@@ -8,6 +8,7 @@ sampled places of one of several walks, they become candidates, and an exact edi
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,13 @@ from siteledger.llm.words import NO_WORD, hash_words, in_chunks, mix
 
 #: Words that may be changed, as a share of the item's.
 EDITS = 0.2
-#: Shorter items can't be told from chance phrases and match nothing.
+#: Shorter items with a word changed can't be told from chance phrases, so only exact copies count.
 LEAST_WORDS = 8
+#: Characters of scripts without spaces between words, each of which counts as a word: Thai, Lao,
+#: Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+#: Punctuation of these scripts, which separates words as ASCII's does.
+WIDE_MARKS = re.compile("[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 #: Items from this length on are searched by parts of one size.
 LONG_WORDS = 20
 #: Candidates that begin within so many words of a text are verified at once.
@@ -34,6 +40,13 @@ BLOCK = 50_000
 FOUND = "doc_id long, item_id long, item_words int, edits int, first_word int"
 
 
+def spaced(text: str | None) -> str:
+    """The text with spaces around each character that counts as a word."""
+    if not text or text.isascii() or not UNSPACED.search(text):
+        return text or ""
+    return UNSPACED.sub(r" \1 ", WIDE_MARKS.sub(" ", text))
+
+
 def edits_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """The least number of words to insert, delete or replace to turn the item into some part of the
     text, and where the first such part ends (Myers' bit-parallel recurrence over whole numbers as long
@@ -60,12 +73,19 @@ class Items:
     """Embedded benchmark items, in groups of like length."""
 
     def __init__(self, ids: list[int | None], texts: list[str | None]):
-        words, limits = hash_words([(t or "").encode("utf-8", "replace") for t in texts], NO_WORD)
+        words, limits = hash_words([spaced(t).encode("utf-8", "replace") for t in texts], NO_WORD)
         self.ids = ids
         self.words = [words[a:b] for a, b in zip(limits[:-1], limits[1:], strict=True)]
         self.known = np.zeros(1 << 20, bool)
         self.groups = []
         sizes = np.array([len(w) for w in self.words])
+        self.exact = []
+        for size in range(1, LEAST_WORDS):
+            members = np.flatnonzero(sizes == size)
+            if len(members):
+                keys = runs(np.concatenate([self.words[i] for i in members]), size)[::size]
+                order = np.argsort(keys, kind="stable")
+                self.exact.append((size, keys[order], members[order]))
         least = LEAST_WORDS
         while least <= sizes.max(initial=0):
             most = least * 1.25 if least < LONG_WORDS else np.inf
@@ -104,6 +124,14 @@ class Items:
         found: dict[tuple[int, int], tuple[int, int]] = {}
         if not len(words):
             return found
+        for size, keys, members in self.exact:
+            mine = runs(words, size)
+            low, high = np.searchsorted(keys, mine), np.searchsorted(keys, mine, "right")
+            for at in np.flatnonzero(high > low).tolist():
+                text = int(np.searchsorted(limits, at, "right")) - 1
+                if at + size <= limits[text + 1]:
+                    for i in members[low[at] : high[at]].tolist():
+                        found.setdefault((text, i), (0, at - int(limits[text])))
         known = np.concatenate([[0], np.cumsum(self.known[(words & np.uint64(0xFFFFF)).astype(np.int64)])])
         padded = np.concatenate([words, np.zeros(64, np.uint64)])
         short = (words & np.uint64(0xFFFF)).astype(np.int64)
@@ -170,6 +198,15 @@ class Items:
             found[text, i] = min(found.get((text, i), new), new)
 
 
+def runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A key for every run of so many words."""
+    count = max(0, len(words) - size + 1)
+    key = np.zeros(count, np.uint64)
+    for i in range(size):
+        key = mix(key + words[i : i + count])
+    return key
+
+
 def embed(words: np.ndarray, starts: np.ndarray, seed: int, met: dict[int, np.ndarray], learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Starts with their keys, made from the words that a walk meets at the sampled places.  At each
     step a random bit, drawn for the step and the word, tells whether the walk moves on.
@@ -204,9 +241,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, item_words, edits and
     first_word, the number of the word where the closest part of the document begins.
 
-    Words are runs of letters and digits, A-Z in lower case; up to a fifth of an item's words may be
-    changed.  Items of fewer than eight words, null and empty texts match nothing.  Repeated rows
-    each count; other columns are ignored.
+    Words are runs of letters and digits, A-Z in lower case, and single characters in scripts without
+    spaces; up to a fifth of an item's words may be changed.  Items of fewer than eight words match
+    exact copies only, null and empty texts nothing.  Repeated rows each count; other columns are
+    ignored.
     """
 
     def search(block: tuple[list, list]):
@@ -215,7 +253,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             names = [c.split()[0] for c in FOUND.split(", ")]
             for batch in batches:
                 ids, rows = batch["doc_id"].to_pylist(), []
-                for first, words, limits in in_chunks(batch["text"].to_pylist(), NO_WORD):
+                for first, words, limits in in_chunks(map(spaced, batch["text"].to_pylist()), NO_WORD):
                     for (text, i), (edits, at) in items.search(words, limits).items():
                         rows.append((ids[first + text], items.ids[i], len(items.words[i]), edits, at))
                 columns = zip(*rows, strict=True) if rows else [()] * 5
@@ -239,7 +277,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             items = Items(*block)
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
-                for first, words, limits in in_chunks(batch["text"].to_pylist(), NO_WORD):
+                for first, words, limits in in_chunks(map(spaced, batch["text"].to_pylist()), NO_WORD):
                     clean[[first + text for text, _ in items.search(words, limits)]] = False
                 yield batch.filter(pa.array(clean))
 

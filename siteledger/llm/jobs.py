@@ -11,8 +11,11 @@ from siteledger.llm import (
     near_duplicates,
     neighbours,
     packing,
+    phrases,
+    ranked_search,
     repeated_passages,
     secret_scan,
+    shared_lines,
     token_lengths,
     token_store,
     toxicity,
@@ -81,3 +84,18 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents hold credentials."""
     return secret_scan.secret_report(read(spark, tables_dir, "documents"))
+
+
+def drop_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses and keeps when lines that many documents share are removed."""
+    return shared_lines.drop_shared_lines(read(spark, tables_dir, "documents")).drop("kept")
+
+
+def characteristic_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read(spark, tables_dir, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents closest to each benchmark item in their words."""
+    return ranked_search.rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))

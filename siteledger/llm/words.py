@@ -6,7 +6,7 @@ Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -36,11 +36,14 @@ def _tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def hash_words(texts: list[bytes], between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words of all texts, A-Z in lower case, and the text limits in that array."""
-    buffer = np.frombuffer(b" ".join([*texts, b""]).lower(), np.uint8)
+def find_words(texts: list[bytes], between: np.ndarray = SPACES) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts joined by spaces, A-Z in lower case; where each word starts and ends there; the words'
+    hashes; and the limits of the texts in those arrays."""
+    joined = b" ".join([*texts, b""]).lower()
+    buffer = np.frombuffer(joined, np.uint8)
     if not len(buffer):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        none = np.zeros(0, np.int64)
+        return joined, none, none, none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64)
     gap = between[buffer]
     edge = np.flatnonzero(gap[1:] != gap[:-1]) + 1
     if not gap[0]:
@@ -50,19 +53,30 @@ def hash_words(texts: list[bytes], between: np.ndarray = SPACES) -> tuple[np.nda
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((buffer + np.uint64(1)) * power[: len(buffer)])])
     hashes = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
     limits = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return hashes, np.searchsorted(start, limits)
+    return joined, start, end, hashes, np.searchsorted(start, limits)
+
+
+def hash_words(texts: list[bytes], between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts, A-Z in lower case, and the text limits in that array."""
+    return find_words(texts, between)[3:]
 
 
-def in_chunks(texts: list[str | None], between: np.ndarray = SPACES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hashes the texts about a megabyte at a time; a longer text makes a chunk of its own.  Yields the
-    number of the first text, the hashes and the limits.  Null counts as empty."""
+def text_chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts in UTF-8, about a megabyte at a time, each time with the number of the first one; a
+    longer text makes a chunk of its own.  Null counts as empty."""
     group, size, first = [], 0, 0
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "replace")
         if group and size + len(data) > CHUNK:
-            yield first, *hash_words(group, between)
+            yield first, group
             group, size, first = [], 0, i
         group.append(data)
         size += len(data)
     if group:
+        yield first, group
+
+
+def in_chunks(texts: Iterable[str | None], between: np.ndarray = SPACES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hashes the texts chunk by chunk: the number of the first text, the hashes and the limits."""
+    for first, group in text_chunks(texts):
         yield first, *hash_words(group, between)

@@ -5,8 +5,8 @@ place in a text; an edge leads from its first words to its last ones and weighs
 shorter phrase occurs as often as edges leave it, those that a piece's end has shortened included.  A
 phrase through which all occurrences of a shorter one pass is one path with it: only the longer stays.
 
-Most edges can't belong to a frequent phrase.  A first pass counts words and neighbouring pairs; the second
-one cuts the texts wherever a pair is rare, so edges are made of frequent pairs only.
+Most edges can't belong to a frequent phrase.  So words are counted first, then neighbouring pairs of
+frequent words; the texts are cut wherever a pair is rare, and edges are made of frequent pairs only.
 """
 
 from __future__ import annotations
@@ -54,23 +54,33 @@ def _by_language(docs: DataFrame, read: Callable[[Words], list[tuple[str, np.nda
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = sorted(zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True), key=lambda r: r[0])
-            for lang, group in groupby(rows, key=lambda r: r[0]):
-                for _, texts in text_chunks(text for _, text in group):
-                    for arrays in read(Words(texts, lang)):
+            langs, texts = batch["lang"].to_pylist(), batch["text"]
+            for lang, rows in groupby(sorted(range(len(langs)), key=langs.__getitem__), key=langs.__getitem__):
+                for _, some in text_chunks(texts[i].as_py() for i in rows):
+                    for arrays in read(Words(some, lang)):
                         yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(arrays[0])), *arrays], ["lang", *(c.split()[0] for c in columns.split(", "))])
 
     return docs.mapInArrow(run, f"lang string, {columns}")
 
 
-def _count_words_and_pairs(words: Words) -> Iterator[list[pa.Array]]:
-    _, first, n = np.unique(words.hash, return_index=True, return_counts=True)
-    yield [pa.array([words.phrase(i, i) for i in first.tolist()], pa.binary()).cast(pa.string()), pa.nulls(len(n), pa.int64()), pa.array(n, pa.int64())]
-    pairs, n = np.unique(words.pair[words.goes_on], return_counts=True)
-    yield [pa.nulls(len(n), pa.string()), pa.array(pairs), pa.array(n, pa.int64())]
+def _count_words(words: Words) -> Iterator[list[pa.Array]]:
+    """Each word with its hash, and the number of all words under no word."""
+    found, first, n = np.unique(words.hash, return_index=True, return_counts=True)
+    yield [pa.array([words.phrase(i, i) for i in first.tolist()], pa.binary()).cast(pa.string()), pa.array(found.view(np.int64)), pa.array(n, pa.int64())]
     yield [pa.nulls(1, pa.string()), pa.nulls(1, pa.int64()), pa.array([len(words.hash)], pa.int64())]
 
 
+def _count_pairs(frequent: np.ndarray) -> Callable[[Words], Iterator[list[pa.Array]]]:
+    """Neighbouring pairs of frequent words."""
+
+    def read(words: Words) -> Iterator[list[pa.Array]]:
+        known = listed(words.hash.view(np.int64), frequent)
+        pairs, n = np.unique(words.pair[words.goes_on & known & np.roll(known, -1)], return_counts=True)
+        yield [pa.array(pairs), pa.array(n, pa.int64())]
+
+    return read
+
+
 def _edges(frequent: np.ndarray) -> Callable[[Words], Iterator[list[pa.Array]]]:
     """The runs of two to five words from each place, whose neighbouring pairs are all frequent."""
 
@@ -105,11 +115,13 @@ def mine_phrases(docs: DataFrame, top: int = 2000) -> DataFrame:
     have no words.  Repeated rows each count; other columns are ignored.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counts = _by_language(docs, _count_words_and_pairs, "word string, pair long, n long")
+    counts = _by_language(docs, _count_words, "word string, hash long, n long")
+    counts = counts.groupBy("lang", "word").agg(F.max("hash").alias("hash"), F.sum("n").alias("n"))
+    counts = written(counts.where((F.col("n") >= LEAST) | F.col("word").isNull()), "word-counts")
     # A pair's key holds its language already.
-    counts = counts.withColumn("lang", F.when(F.col("pair").isNull(), F.col("lang"))).groupBy("lang", "word", "pair").agg(F.sum("n").alias("n"))
-    counts = written(counts.where((F.col("n") >= LEAST) | F.col("word").isNull() & F.col("pair").isNull()), "word-counts")
-    frequent = to_array(bitmap(counts.where("pair IS NOT NULL"), "pair"))
+    pairs = _by_language(docs, _count_pairs(to_array(bitmap(counts.where("word IS NOT NULL"), "hash"))), "pair long, n long")
+    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+    frequent = to_array(bitmap(pairs, "pair"))
 
     edges = _by_language(docs, _edges(frequent), "edge string, n long").groupBy("lang", "edge").agg(F.sum("n").alias("n"))
     edges = edges.withColumn("words", F.split("edge", " "))
@@ -128,7 +140,7 @@ def mine_phrases(docs: DataFrame, top: int = 2000) -> DataFrame:
     cuts = cuts.withColumns({"left": F.expr(_joined("words", "1", "k")), "right": F.expr(_joined("words", "k + 1", "size(words)"))})
     for side, count in (("left", "l"), ("right", "r")):
         cuts = cuts.join(by_key(parts.select("lang", F.col("phrase").alias(side), F.col("a").alias(count))), ["lang", side])
-    total = counts.where("word IS NULL AND pair IS NULL").select("lang", "n")
+    total = counts.where("word IS NULL").select("lang", "n")
     exact = "CAST({} AS DECIMAL(19, 0))".format
     cuts = cuts.join(total, "lang").withColumn("score", F.expr(f"1000 * {exact('a')} * {exact('n')} div ({exact('l')} * {exact('r')})"))
     scored = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))

@@ -43,7 +43,8 @@ class Words:
         self.goes_on = np.zeros(len(self.hash), bool)
         self.goes_on[:-1] = ends[self.end[:-1]] == ends[self.start[1:]]
         self.goes_on[limits[1:][limits[1:] > 0] - 1] = False
-        self.pair = mix(self.hash * np.uint64(3) + np.roll(self.hash, -1)).view(np.int64)
+        # 40 bits are enough to tell frequent pairs, and shorter to move.
+        self.pair = (mix(self.hash * np.uint64(3) + np.roll(self.hash, -1)) >> np.uint64(24)).view(np.int64)
 
     def phrase(self, first: int, last: int) -> bytes:
         return b" ".join(self.text[self.start[first] : self.end[last]].split())

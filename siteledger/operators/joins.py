@@ -1,5 +1,5 @@
 """Generic keyed joins used across the jobs: foreign-key resolution, best-match lookups over
-alternative keys, as-of joins, and the calendar dimension."""
+alternative keys, as-of joins, and lookups with hot keys."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteledger.operators.intervals import lit_date
-
 
 def resolve_foreign_keys(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], id_col: str,
                          out_col: str | None = None) -> DataFrame:
@@ -65,22 +63,10 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str
     return left.join(found, left_key, "left")
 
 
-def calendar_dim(spark, start, end, anchor="2020-01-06"):
-    """One row per day from ``start`` to ``end``: year, month, quarter, ISO week and weekday,
-    weekend flag, the week's Monday and Sunday, the fortnight (days 1-15 or 16 to month end)
-    and the two-week block counted from ``anchor`` (a Monday), with their bounds."""
-    days = spark.range(1).select(F.explode(F.sequence(lit_date(start), lit_date(end))).alias("day"))
-    iso_dow = ((F.dayofweek("day") + 5) % 7) + 1  # Monday 1 .. Sunday 7
-    monday = F.date_sub("day", iso_dow - 1)
-    first_half = F.dayofmonth("day") <= 15
-    block = F.floor(F.datediff("day", lit_date(anchor)) / 14)
-    block_start = F.date_add(lit_date(anchor), (block * 14).cast("int"))
-    return days.select(
-        "day", F.year("day").alias("year"), F.month("day").alias("month"), F.quarter("day").alias("quarter"),
-        F.weekofyear("day").alias("iso_week"), iso_dow.alias("iso_weekday"), (iso_dow >= 6).alias("weekend"),
-        monday.alias("week_start"), F.date_add(monday, 6).alias("week_end"),
-        F.when(first_half, 1).otherwise(2).alias("fortnight"),
-        F.when(first_half, F.trunc("day", "month")).otherwise(F.date_add(F.trunc("day", "month"), 15)).alias("fortnight_start"),
-        F.when(first_half, F.date_add(F.trunc("day", "month"), 14)).otherwise(F.last_day("day")).alias("fortnight_end"),
-        block.cast("int").alias("biweek"), block_start.alias("biweek_start"), F.date_add(block_start, 13).alias("biweek_end"),
-    )
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Sequence[str], parts: int = 8) -> DataFrame:
+    """Adds the columns of ``table``, which has one row per ``keys``, to ``rows``; null keys match
+    nothing.  Rows of one key are dealt over ``parts`` tasks by their ``spread`` columns and the
+    table's rows are repeated for each, so that one key may hold a large share of all rows."""
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*spread), F.lit(parts)).cast("int"))
+    repeated = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(repeated, [*keys, "_part"], "left").drop("_part")

@@ -129,18 +129,18 @@ def grid_intervals(items: DataFrame, bookings: DataFrame, window_start, window_e
                    brand: str | None = None) -> DataFrame:
     """Intervals of the period grid: contract items (active or cancelled, ended early by their
     cancellation) plus open holds, clipped to the window.  Columns ``site_id, face, s, e, span,
-    quota, net_monthly, brand, origin``."""
+    quota, net_monthly, brand, seller_id, origin``."""
     it = items.where(_status_is("status", ("A", "C"))).select(
         "site_id", upper_trim("face").alias("face"), F.col("start_date").alias("b"),
         F.coalesce("cancel_date", "end_date").alias("f"), F.lit(None).cast("int").alias("span"), "quota",
-        "net_monthly", "brand", F.lit("CONTRATO").alias("origin"),
+        "net_monthly", "brand", "seller_id", F.lit("CONTRATO").alias("origin"),
     )
     if brand is not None:
         it = it.where(upper_trim("brand") == brand.strip().upper())
     holds = bookings.where((upper_trim("origin") == "RESERVA") & (upper_trim("status") == "ATIVA")).select(
         "site_id", upper_trim("face").alias("face"), F.col("start_date").alias("b"), F.col("end_date").alias("f"),
         "span", "quota", F.lit(None).cast("decimal(19,2)").alias("net_monthly"), F.lit(None).cast("string").alias("brand"),
-        F.lit("RESERVA").alias("origin"),
+        F.lit(None).cast("long").alias("seller_id"), F.lit("RESERVA").alias("origin"),
     )
     both = it.unionByName(holds) if brand is None else it
     return clip_period(both, F.col("b"), F.col("f"), window_start, window_end)
@@ -235,6 +235,48 @@ def period_margin(items: DataFrame, bookings: DataFrame, panels: DataFrame, cost
     )
 
 
+def _used_slot_days(points: DataFrame, owner: list[str]) -> DataFrame:
+    """Capped slot-days per site, month and ``owner`` from face change points (``K``, ``w``)."""
+    keys = ["site_id", "face", "K", *owner]
+    load = segments(points.groupBy(*keys, "day").agg(F.sum("w").alias("w")), keys, ["w"])
+    return split_by_month(load.where("w > 0")).groupBy("site_id", "month", *owner).agg(
+        F.sum(F.least(F.col("K").cast("long"), F.col("w")) * F.col("p_days")).alias("used")
+    )
+
+
+def seller_margin(items: DataFrame, bookings: DataFrame, panels: DataFrame, costs: DataFrame,
+                  window_start, window_end) -> DataFrame:
+    """Revenue, allocated site cost and margin per seller and window month.
+
+    Each site's monthly cost is shared by slot-days: a seller bears its own capped slot-days over
+    all of the site, open holds included.  Both come from the same change points, which are summed
+    per seller and day first.  Only items on a face of their site count; items without seller form
+    a seller of their own.  A seller's slot-days never exceed the site's, and revenue adds up over
+    sellers to that of all counted items.
+    """
+    faces = panel_faces(panels)
+    intervals = grid_intervals(items, bookings, window_start, window_end).withColumn("contracted", F.col("origin") == "CONTRATO")
+    points = change_points(intervals, ["site_id", "face", "seller_id", "contracted"], "s", "e", _grid_weights())
+    points = points.join(faces, ["site_id", "face"]).select(
+        "site_id", "face", "K", "seller_id", "contracted", "day", F.when(F.col("digital"), F.col("w_dig")).otherwise(F.col("w_stat")).alias("w")
+    )
+    site = asof_monthly_cost(_used_slot_days(points, []), costs).withColumnRenamed("used", "all_used")
+    own = _used_slot_days(points.where("contracted"), ["seller_id"]).join(site, ["site_id", "month"])
+    share = F.when(F.col("all_used") > 0, F.col("used") / F.col("all_used")).otherwise(F.lit(0.0))
+    borne = own.select("seller_id", "month", F.lit(0).cast("decimal(19,2)").alias("earned"), (F.col("monthly_cost").cast("double") * share).alias("cost"))
+
+    sold = intervals.where("contracted").join(faces.select("site_id", "face"), ["site_id", "face"], "left_semi")
+    earned = split_by_month(sold, "s", "e").select(
+        "seller_id", "month",
+        (F.coalesce("net_monthly", F.lit(0)) * F.col("p_days") / F.dayofmonth(F.last_day("month"))).alias("earned"), F.lit(0.0).alias("cost"),
+    )
+    total = earned.unionByName(borne).groupBy("seller_id", "month").agg(
+        F.sum("earned").cast("double").alias("revenue"), F.sum("cost").alias("cost")
+    )
+    margin = 100.0 * (F.col("revenue") - F.col("cost")) / F.col("revenue")
+    return total.withColumn("margin_pct", F.when(F.col("revenue") > 0, margin))
+
+
 # ---------------------------------------------------------------------------------------------
 # Revenue and profitability
 # ---------------------------------------------------------------------------------------------

@@ -15,11 +15,12 @@ from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.text import upper_trim
 from siteledger.operators.intervals import lit_date
+from siteledger.session import cut_lineage
 
 INBOUND = ("ENTRADA", "DEVOLUCAO")
 OUTBOUND = ("SAIDA", "VENDA")
@@ -175,8 +176,8 @@ def _average_cost_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
                 avg = cn.quantize(six, rounding=ROUND_HALF_UP)
             else:
                 avg = ((q * avg + qn * cn) / (q + qn)).quantize(six, rounding=ROUND_HALF_UP)
-            out.append((int(row.movement_id), int(row.company_id), int(row.product_id), avg))
-        yield pd.DataFrame(out, columns=["movement_id", "company_id", "product_id", "avg_cost"])
+            out.append((int(row.movement_id), int(row.company_id), int(row.product_id), row.moved_at, avg))
+        yield pd.DataFrame(out, columns=["movement_id", "company_id", "product_id", "moved_at", "avg_cost"])
 
 
 def moving_average_cost(moves: DataFrame) -> DataFrame:
@@ -186,7 +187,11 @@ def moving_average_cost(moves: DataFrame) -> DataFrame:
     average itself is a fold (each value depends on the previous one, half-up at every step),
     streamed per (company, product) over time-sorted partitions.
     """
-    rep = replay(moves)
+    return average_costs(replay(moves)).drop("moved_at")
+
+
+def average_costs(rep: DataFrame) -> DataFrame:
+    """``moving_average_cost`` over replayed movements, with the time of each receipt."""
     legs = accepted_legs(rep)
     per_move = legs.groupBy("movement_id", "company_id", "product_id", "moved_at").agg(F.sum("delta").alias("d"))
     w = Window.partitionBy("company_id", "product_id").orderBy("moved_at", "movement_id").rowsBetween(
@@ -196,12 +201,53 @@ def moving_average_cost(moves: DataFrame) -> DataFrame:
     receipts = rep.where(
         (F.col("status") == "ACCEPTED") & (F.col("kind_norm") == "ENTRADA") & F.col("unit_cost").isNotNull()
     ).select("movement_id", "company_id", "product_id", "moved_at", "quantity", "unit_cost").join(before, "movement_id")
-    n = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = int(rep.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = receipts.repartition(n, "company_id", "product_id").sortWithinPartitions(
         "company_id", "product_id", "moved_at", "movement_id"
     )
     return ordered.mapInPandas(
-        _average_cost_batches, "movement_id long, company_id long, product_id long, avg_cost decimal(18,6)"
+        _average_cost_batches,
+        f"movement_id long, company_id long, product_id long, moved_at {rep.schema['moved_at'].dataType.simpleString()}, avg_cost decimal(18,6)",
+    )
+
+
+#: Days before it leaves that sold stock is set aside.
+RESERVED_DAYS = 7
+
+
+def purchase_stock(moves: DataFrame, as_of) -> DataFrame:
+    """Stock as a buyer sees it at the moment ``as_of``, per company and product with an accepted
+    movement at any time.
+
+    A receipt is ordered ``lead_days`` before it arrives and a sale is set aside
+    ``RESERVED_DAYS`` before it leaves.  So each of them changes the figures twice: ordering
+    adds to ``pending`` only, and arrival moves the quantity on to ``physical``; setting aside
+    adds to ``reserved``, and leaving takes it from there and from ``physical``.  ``balance`` is
+    what is neither gone nor set aside and may be negative.  ``avg_cost`` is the moving average after
+    the last priced receipt.
+    """
+    accepted = cut_lineage(replay(moves).where(F.col("status") == "ACCEPTED"), "accepted_moves")
+    now = F.to_timestamp_ntz(F.lit(str(as_of)))
+    moved = F.col("moved_at") <= now
+
+    def begun(days: Column) -> Column:
+        return F.col("moved_at") - F.make_dt_interval(days) <= now
+
+    def total(quantity: Column, when: Column) -> Column:
+        return F.sum(F.when(when, quantity).otherwise(0)).cast("long")
+
+    ordered = begun(F.coalesce("lead_days", F.lit(0)))
+    stock = accepted.groupBy("company_id", "product_id").agg(
+        total(F.coalesce("in_qty", F.lit(0)) - F.coalesce("out_qty", F.lit(0)), moved).alias("physical"),
+        total(F.col("quantity"), (F.col("kind_norm") == "ENTRADA") & ordered & ~moved).alias("pending"),
+        total(F.col("quantity"), (F.col("kind_norm") == "VENDA") & begun(F.lit(RESERVED_DAYS)) & ~moved).alias("reserved"),
+    )
+    cost = average_costs(accepted).where(moved).groupBy(F.col("company_id").alias("_company"), F.col("product_id").alias("_product")).agg(
+        F.max_by("avg_cost", F.struct("moved_at", "movement_id")).alias("avg_cost")
+    )
+    same = F.col("company_id").eqNullSafe(F.col("_company")) & F.col("product_id").eqNullSafe(F.col("_product"))
+    return stock.join(cost, same, "left").select(
+        "company_id", "product_id", "physical", "pending", "reserved", (F.col("physical") - F.col("reserved")).alias("balance"), "avg_cost"
     )
 
 

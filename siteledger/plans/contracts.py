@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.operators import contracts as ct
+from siteledger.operators import links
 from siteledger.session import cut_lineage, scratch_path
 from siteledger.sources.merge import latest_version, merge_upsert, stored, write_version
 from siteledger.sources.staging_csv import csv_roundtrip
@@ -97,6 +98,11 @@ def contract_row_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ct.contract_row_checks(st.clean, st.shared, st.row_slice, st.slices)
 
 
+def link_contract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return links.link_contract_rows(t.contract_rows, t.panels, t.contract_items)
+
+
 def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ct.infer_column_types(Tables(spark, tables_dir).contract_rows)
 

@@ -33,6 +33,11 @@ def period_margin(spark: SparkSession, tables_dir: str, window_start=WINDOW_STAR
     return occ.period_margin(t.contract_items, t.bookings, t.panels, t.site_costs, window_start, window_end, brand)
 
 
+def seller_margin(spark: SparkSession, tables_dir: str, window_start=WINDOW_START, window_end=WINDOW_END) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return occ.seller_margin(t.contract_items, t.bookings, t.panels, t.site_costs, window_start, window_end)
+
+
 def monthly_revenue(spark: SparkSession, tables_dir: str, window_start=WINDOW_START, window_end=WINDOW_END,
                     clip: bool = True) -> DataFrame:
     t = Tables(spark, tables_dir)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from siteledger.operators import browse
+
+from siteledger.operators import browse, calendar
 from siteledger.operators import reservations as rv
 from siteledger.sources.tables import Tables
 
@@ -47,6 +48,10 @@ def reservation_alerts(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS) ->
     return rv.reservation_alerts(Tables(spark, tables_dir).bookings, as_of)
 
 
+def calendar_days(spark: SparkSession, tables_dir: str, start="2020-01-01", end="2027-12-31") -> DataFrame:
+    return calendar.calendar_days(Tables(spark, tables_dir).holidays, start, end)
+
+
 def booking_page(spark: SparkSession, tables_dir: str, page: int = 3, size: int = 50) -> DataFrame:
     return rv.booking_page(Tables(spark, tables_dir).bookings, page, size)
 

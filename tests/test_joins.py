@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from siteledger.operators.joins import asof_join, best_match_join, calendar_dim, resolve_foreign_keys
+from siteledger.operators.joins import asof_join, best_match_join, lookup, resolve_foreign_keys
 
 
 def test_asof_join(spark):
@@ -32,9 +32,8 @@ def test_foreign_keys_keep_old_value(spark):
     assert got[2] == 8 and got[1] in (100, 101)
 
 
-def test_calendar(spark):
-    rows = {r.day: r for r in calendar_dim(spark, "2025-03-01", "2025-03-31").collect()}
-    sat = rows[dt.date(2025, 3, 1)]
-    assert sat.weekend and sat.iso_weekday == 6 and sat.week_start == dt.date(2025, 2, 24) and sat.quarter == 1
-    assert rows[dt.date(2025, 3, 16)].fortnight == 2 and rows[dt.date(2025, 3, 16)].fortnight_end == dt.date(2025, 3, 31)
-    assert len(rows) == 31
+def test_lookup_keeps_every_row_of_a_hot_key(spark):
+    rows = spark.range(1000).select("id", F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 2 == 0, F.col("id").cast("string")).alias("code"))
+    table = spark.createDataFrame([("hot", 1), ("6", 2), (None, 3)], "code string, found int")
+    got = lookup(rows, table, ["code"], ["id"]).collect()
+    assert len(got) == 1000 and all(r.found == {"hot": 1, "6": 2}.get(r.code) for r in got)

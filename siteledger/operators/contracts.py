@@ -393,20 +393,22 @@ def item_source(keyed: DataFrame, panels: DataFrame) -> DataFrame:
 
 ITEM_KEY = ("contract_no", "site_id", "face", "start_date", "end_date")
 ITEM_MATCH = ("_cno", "site_id", "face", "start_date", "end_date")
-ITEM_COMPARED = ("status", "end_date", "cancel_date", "quota", "net_total", "net_monthly")
+ITEM_VALUES = ("status", "cancel_date", "quota", "net_total", "net_monthly")
 
 
 def merge_items(source: DataFrame, target: DataFrame) -> DataFrame:
     """Full outer merge of the workbook items into the item table by (contract number, site,
     face, start, end).  Each key gets ``insert``, ``update``, ``unchanged`` or ``keep``; of target
-    rows that repeat a key the newest counts."""
+    rows that repeat a key the newest counts.  What only the target knows of an item (ids, seller,
+    company, signature document) is carried over; a new item has none of it but the brand."""
     src = source.select("item_key", F.trim("contract_no").alias("_cno"), "site_id", "face", "start_date", "end_date",
-                        "status", "cancel_date", "quota", "net_total", "net_monthly")
+                        *ITEM_VALUES, "brand")
+    carried = [c for c in target.columns if c not in (*ITEM_KEY, *ITEM_VALUES, "item_key", "action", "_action")]
     src = src.groupBy(*ITEM_MATCH).agg(F.max_by(F.struct(*[c for c in src.columns if c not in ITEM_MATCH]), "item_key").alias("_s")).select(
         *ITEM_MATCH, "_s.*"
     )
     tgt = target.select(F.trim("contract_no").alias("_cno"), "site_id", F.col("face"), "start_date", "end_date",
-                        status_letter(F.col("status")).alias("status"), "cancel_date", "quota", "net_total", "net_monthly",
+                        status_letter(F.col("status")).alias("status"), "cancel_date", "quota", "net_total", "net_monthly", *carried,
                         F.struct(*[c for c in ("updated_at", "item_id", "item_key") if c in target.columns]).alias("_age"))
     held = [c for c in tgt.columns if c not in (*ITEM_MATCH, "_age")]
     tgt = tgt.groupBy(*ITEM_MATCH).agg(F.max_by(F.struct(*held), "_age").alias("_t")).select(*ITEM_MATCH, "_t.*")
@@ -415,7 +417,7 @@ def merge_items(source: DataFrame, target: DataFrame) -> DataFrame:
     joined = s.join(t, cond, "full_outer")
     in_s, in_t = F.col("s._here").isNotNull(), F.col("t._here").isNotNull()
     changed = F.lit(False)
-    for c in ("status", "cancel_date", "quota", "net_total", "net_monthly"):
+    for c in ITEM_VALUES:
         changed = changed | ~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}"))
     action = F.when(in_s & ~in_t, "insert").when(in_s & changed, "update").when(in_s, "unchanged").otherwise("keep")
 
@@ -435,6 +437,7 @@ def merge_items(source: DataFrame, target: DataFrame) -> DataFrame:
         pick("cancel_date").alias("cancel_date"),
         pick("quota").alias("quota"),
         pick("net_monthly").cast("decimal(19,2)").alias("net_monthly"),
+        *[(F.coalesce("t.brand", "s.brand") if c == "brand" else F.col(f"t.{c}")).alias(c) for c in carried],
     )
 
 

@@ -89,8 +89,16 @@ def booking_bridges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ct.booking_bridges(st.keyed, st.shared, st.slices)
 
 
-def contract_status_update(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return ct.contract_status(Tables(spark, tables_dir).contract_items, as_of)
+def contract_status_update(spark: SparkSession, tables_dir: str, as_of=AS_OF, target_dir: str | None = None) -> DataFrame:
+    """Returns the status that each contract's items alone give it.  The tables under ``target_dir``
+    get the items' activity and the statuses as they follow from the ones held before, where codes 9
+    and 10 are final."""
+    t = Tables(spark, tables_dir)
+    target_dir = target_dir or scratch_path(spark, "tables")
+    held = latest_version(spark, os.path.join(target_dir, "statuses"))
+    stored(ct.contract_status(t.contract_items, as_of, t.contract_states if held is None else held), "statuses", ["contract_id"], target_dir)
+    stored(ct.item_active_flags(t.contract_items, as_of), "item_flags", ["item_id"], target_dir)
+    return ct.contract_status(t.contract_items, as_of)
 
 
 def contract_row_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +155,10 @@ def contract_control_load(spark: SparkSession, tables_dir: str, as_of=AS_OF, tar
     synced = ct.sync_bookings(bookings, previous.get("bookings", t.bookings).drop("_action"), t.panels, as_of)
 
     bridges = ct.booking_bridges(st.keyed, st.shared, st.slices)
-    statuses = ct.contract_status(merged_items, as_of, previous.get("statuses"), key="contract_no")
+    held = previous.get("statuses")
+    if held is None:
+        held = t.contract_states.groupBy(F.trim("contract_no").alias("contract_no")).agg(F.max_by("status_code", "updated_at").alias("status_code"))
+    statuses = ct.contract_status(merged_items, as_of, held, key="contract_no")
 
     outputs = {
         "contracts": merged_headers,

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from siteledger.operators import browse, calendar
+from siteledger.operators import browse, calendar, renewals
 from siteledger.operators import reservations as rv
+from siteledger.session import scratch_path
+from siteledger.sources.merge import latest_version
 from siteledger.sources.tables import Tables
 
 AS_OF = "2026-10-01"
 AS_OF_TS = "2026-12-01 10:00:00"
+REGISTER_RUNS = ("2026-04-01", "2026-07-01", "2026-10-01")
 
 
 def hold_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,13 +46,31 @@ def campaign_status(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
 
 
 def campaign_messages(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return rv.campaign_messages(Tables(spark, tables_dir).contract_items, as_of)
+    t = Tables(spark, tables_dir)
+    return rv.campaign_messages(t.contract_items, as_of, t.sent_messages)
 
 
 def reservation_alerts(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS) -> DataFrame:
     return rv.reservation_alerts(Tables(spark, tables_dir).bookings, as_of)
 
 
+def renewal_option_register(spark: SparkSession, tables_dir: str, runs=REGISTER_RUNS, target_dir: str | None = None) -> DataFrame:
+    """Keeps the register of renewal options up to date on each of ``runs`` and returns it."""
+    t = Tables(spark, tables_dir)
+    target_dir = target_dir or scratch_path(spark, "renewal_options")
+    for run in runs:
+        renewals.run_register(t.bookings, t.contract_items, run, target_dir)
+    return renewals.register(spark, target_dir)
+
+
+def reservation_day_run(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS, target_dir: str | None = None) -> DataFrame:
+    """The whole daily run over the holds; the tables under ``target_dir`` hold what it changes."""
+    t = Tables(spark, tables_dir)
+    target_dir = target_dir or scratch_path(spark, "hold_run")
+    bookings = latest_version(spark, os.path.join(target_dir, "bookings"))
+    return renewals.day_run(t.bookings if bookings is None else bookings, t.panels, t.holidays, as_of, target_dir)
+
+
 def calendar_days(spark: SparkSession, tables_dir: str, start="2020-01-01", end="2027-12-31") -> DataFrame:
     return calendar.calendar_days(Tables(spark, tables_dir).holidays, start, end)
 
@@ -89,9 +112,6 @@ def renewal_priority_run(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS) -
 def notification_outbox(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Runs the outbox stream over the bookings until it has consumed what is available, in a
     fresh run folder under the shared checkpoint folder, and returns the queue oldest first."""
-    import os
-
-    from siteledger.session import scratch_path
     from siteledger.streaming import outbox
     from siteledger.streaming.sources import table_stream
 

@@ -50,20 +50,15 @@ def item_statuses(items: DataFrame, statuses: DataFrame) -> DataFrame:
     return items.join(s, F.upper(F.trim("sign_document_id")) == F.col("_doc"), "left").drop("_doc")
 
 
-def reconcile_status(spark: SparkSession, tables_dir: str, as_of="2026-10-01") -> DataFrame:
-    """Reconciles each contract's local status with the provider's newest answer about its signature
-    document."""
-    from siteledger.operators import contracts as ct
-
+def reconcile_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconciles the status that each contract holds with the provider's newest answer about its
+    signature document."""
     t = Tables(spark, tables_dir)
-    local = ct.contract_status(t.contract_items, as_of)
-    docs = t.contract_items.where(F.col("sign_document_id").isNotNull()).groupBy("contract_id").agg(
-        F.min(F.upper(F.trim("sign_document_id"))).alias("_doc")
-    )
+    local = t.contract_states.select("contract_id", F.coalesce("status_code", F.lit(1)).alias("status_code"))
+    docs = t.contract_states.select("contract_id", F.upper(F.trim("sign_document_id")).alias("_doc")).where("_doc <> ''")
     answers = t.sign_polls.where(F.col("status_id").isNotNull()).groupBy(F.upper(F.trim("document_id")).alias("_doc"))
     latest = answers.agg(F.max_by("status_id", F.struct("polled_at", "poll_id")).alias("provider_code"))
-    polled = docs.join(latest, "_doc").select("contract_id", "provider_code")
-    return wh.reconcile_status(local, polled)
+    return wh.reconcile_status(local, docs.join(latest, "_doc").select("contract_id", "provider_code"))
 
 
 def signature_webhook_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ priority examples and alerts."""
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from siteledger.operators import reservations as rv
@@ -150,9 +151,9 @@ def test_campaign_messages_skip_sent_and_count_unread(spark, sf001):
     items = spark.read.parquet(f"{sf001}/contract_items.parquet")
     msgs = rv.campaign_messages(items, "2026-10-01")
     n = msgs.count()
-    some = msgs.limit(3).select("message_key")
-    again = rv.campaign_messages(items, "2026-10-01", sent=some)
-    assert again.count() == n - some.count()
+    picked = msgs.orderBy("message_key").limit(5).withColumn("active", F.row_number().over(Window.orderBy("message_key")) <= 3)
+    again = rv.campaign_messages(items, "2026-10-01", sent=picked)
+    assert again.count() == n - 3
     reads = msgs.limit(1).select(F.col("seller_id").alias("user_id"), "message_key")
     unread = rv.unread_counts(msgs, reads)
     assert unread.agg(F.sum("unread")).first()[0] == n - 1

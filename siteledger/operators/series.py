@@ -134,3 +134,38 @@ def refresh_bounds(series: DataFrame, as_of) -> DataFrame:
     )
     return out.select("series_id", "last_day", "read_from", "rewrite_from", "read_to",
                       (F.col("read_from") > F.col("read_to")).alias("nothing_to_do"))
+
+
+def monthly_summary(series: DataFrame) -> DataFrame:
+    """Value, mean of twelve months and change over twelve months of every monthly series: compounded
+    for inflation, in percent for activity and in points for default rates."""
+    parts = (
+        (inflation_features(series), "acc_12"), (activity_index_features(series), "pct_12"), (default_rate_features(series), "diff_12"),
+    )
+    columns = [f.select("series_id", "month", F.col("value").cast("decimal(18,6)").alias("value"), "mean_12", F.col(c).alias("change_12")) for f, c in parts]
+    return columns[0].unionByName(columns[1]).unionByName(columns[2])
+
+
+def refresh_monthly(series: DataFrame, held: DataFrame | None, run) -> tuple[DataFrame, DataFrame]:
+    """What an incremental run on the day ``run`` writes: rows as in ``monthly_summary`` with
+    ``written_on``, and per series the range it read, the range it wrote and the rows.
+
+    A series is rewritten from 13 months before its latest month held, at most from January six years
+    before the run, and from there if nothing is held.  Twelve more months are read before that.
+    Only loads before the day of the run are seen.
+    """
+    run_day = lit_date(run)
+    seen = series.where(F.col("series_id").isin(*MONTHLY_SERIES) & (F.col("loaded_at") < run_day.cast("timestamp_ntz")))
+    earliest = F.make_date(F.year(run_day) - 6, F.lit(1), F.lit(1))
+    ranges = seen.select("series_id").distinct()
+    if held is not None:
+        ranges = ranges.join(held.groupBy("series_id").agg(F.max("month").alias("last")), "series_id", "left")
+    else:
+        ranges = ranges.withColumn("last", F.lit(None).cast("date"))
+    # One row per series code in use.
+    ranges = ranges.select("series_id", F.greatest(F.add_months("last", -13), earliest).alias("write_from"))
+    ranges = F.broadcast(ranges.withColumn("read_from", F.add_months("write_from", -12)))
+    read = seen.join(ranges, "series_id").where("day >= read_from").select(series.columns)
+    rows = monthly_summary(read).join(ranges, "series_id").where("month >= write_from")
+    report = rows.groupBy("series_id", "read_from", "write_from").agg(F.max("month").alias("write_to"), F.count(F.lit(1)).alias("n_rows"))
+    return rows.drop("read_from", "write_from").withColumn("written_on", run_day), report.withColumn("run", run_day)

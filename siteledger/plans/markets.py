@@ -3,12 +3,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.operators import market, series
-from siteledger.sources.merge import stored
+from siteledger.session import scratch_path
+from siteledger.sources.merge import latest_version, stored, upsert_table
 from siteledger.sources.tables import Tables
 
+REFRESH_RUNS = ("2024-06-15", "2026-12-15")
+
 
 def latest_series_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.latest_values(Tables(spark, tables_dir).econ_series)
@@ -35,6 +40,18 @@ def series_refresh_bounds(spark: SparkSession, tables_dir: str, as_of="2026-12-1
     return series.refresh_bounds(Tables(spark, tables_dir).econ_series, as_of)
 
 
+def macro_series_refresh(spark: SparkSession, tables_dir: str, runs=REFRESH_RUNS, target_dir: str | None = None) -> DataFrame:
+    """Refreshes the monthly series on each of ``runs`` and returns the table kept under
+    ``target_dir``; its ``refreshes`` tell what each run read and wrote."""
+    target_dir = target_dir or scratch_path(spark, "macro_series")
+    base = os.path.join(target_dir, "monthly_series")
+    for run in runs:
+        rows, report = series.refresh_monthly(Tables(spark, tables_dir).econ_series, latest_version(spark, base), run)
+        upsert_table(report, os.path.join(target_dir, "refreshes"), ["run", "series_id"], "always")
+        upsert_table(rows, base, ["series_id", "month"], "always")
+    return latest_version(spark, base).drop("_action")
+
+
 def fx_quote_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     return stored(market.fx_quotes(Tables(spark, tables_dir).market_quotes), "fx_quotes", ["quoted_at"], target_dir)
 

@@ -98,7 +98,7 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
 def write_version(df: DataFrame, base_path: str) -> str:
     """Writes ``df`` as the next version folder under ``base_path`` and returns its path.  Of two
     writers at the same time one fails, as both take the same number."""
-    numbers = [number for number, _, _ in _version_folders(df.sparkSession, base_path)]
+    numbers = [number for number, _, _ in numbered_folders(df.sparkSession, base_path)]
     path = os.path.join(base_path, f"version={max(numbers, default=0) + 1:08d}")
     df.write.mode("errorifexists").parquet(path)
     return path
@@ -113,21 +113,21 @@ def write_versioned(df: DataFrame, base_path: str, run_id: str) -> dict[str, str
     return {"latest": latest, "by_run": by_run}
 
 
-def _version_folders(spark, base_path: str) -> list[tuple[int, bool, str]]:
-    """(number, whether completely written, path) of the version folders under ``base_path``, listed
-    through the Hadoop file system so that shared storage of any scheme works."""
+def numbered_folders(spark, base_path: str, prefix: str = "version=") -> list[tuple[int, bool, str]]:
+    """(number, whether completely written, path) of the folders named ``prefix`` and a number under
+    ``base_path``, listed through the Hadoop file system so that shared storage of any scheme works."""
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     path = fs_path(base_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    folders = [st.getPath() for st in fs.listStatus(path) if st.isDirectory() and st.getPath().getName().startswith("version=")]
+    folders = [st.getPath() for st in fs.listStatus(path) if st.isDirectory() and st.getPath().getName().startswith(prefix)]
     return [(int(f.getName().split("=")[1]), fs.exists(fs_path(f, "_SUCCESS")), f.toString()) for f in folders]
 
 
 def latest_version(spark, base_path: str):
     """The highest completely written version under ``base_path``, or None."""
-    complete = [(number, path) for number, done, path in _version_folders(spark, base_path) if done]
+    complete = [(number, path) for number, done, path in numbered_folders(spark, base_path) if done]
     return spark.read.parquet(max(complete)[1]) if complete else None
 
 

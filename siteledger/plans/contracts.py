@@ -84,9 +84,11 @@ def consolidate_bookings(spark: SparkSession, tables_dir: str, as_of=AS_OF, targ
     return bookings
 
 
-def booking_bridges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def booking_bridges(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Syncs the links into the bridge table under ``target_dir``; links that left the source go."""
     st = _stage(spark, tables_dir)
-    return ct.booking_bridges(st.keyed, st.shared, st.slices)
+    links_now = ct.booking_bridges(st.keyed, st.shared, st.slices)
+    return stored(links_now, "booking_bridges", ["booking_key", "link_type", "brand", "seq"], target_dir, "delete")
 
 
 def contract_status_update(spark: SparkSession, tables_dir: str, as_of=AS_OF, target_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.operators import browse, calendar, renewals
 from siteledger.operators import reservations as rv
-from siteledger.session import scratch_path
-from siteledger.sources.merge import latest_version
+from siteledger.session import cut_lineage, scratch_path
+from siteledger.sources.merge import latest_version, write_version
 from siteledger.sources.tables import Tables
 
 AS_OF = "2026-10-01"
@@ -21,13 +21,18 @@ def hold_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.hold_priority(Tables(spark, tables_dir).bookings)
 
 
-def assign_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assign_slots(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Stores the blocks on the bookings under ``target_dir``."""
     t = Tables(spark, tables_dir)
-    return rv.assign_slots(t.bookings, t.panels)
+    slots = cut_lineage(rv.assign_slots(t.bookings, t.panels))
+    write_version(rv.store_slots(t.bookings, slots), os.path.join(target_dir or scratch_path(spark, "tables"), "bookings"))
+    return slots
 
 
-def renewal_eligibility_sync(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def renewal_eligibility_sync(spark: SparkSession, tables_dir: str, as_of=AS_OF, target_dir: str | None = None) -> DataFrame:
+    """Brings the renewal register under ``target_dir`` up to date."""
     t = Tables(spark, tables_dir)
+    renewals.run_register(t.bookings, t.contract_items, as_of, target_dir or scratch_path(spark, "renewal_options"))
     return rv.renewal_eligibility(t.bookings, t.contract_items, as_of)
 
 
@@ -36,9 +41,12 @@ def renewal_diagnostics(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Da
     return rv.renewal_diagnostics(t.bookings, t.contract_items, t.panels, as_of)
 
 
-def reservation_expiry_run(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS) -> DataFrame:
+def reservation_expiry_run(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS, target_dir: str | None = None) -> DataFrame:
+    """Expires the overdue holds in the bookings under ``target_dir`` and counts them by reason."""
     t = Tables(spark, tables_dir)
-    return rv.reservation_expiry(t.bookings, t.panels, t.holidays, as_of)
+    expiry = cut_lineage(rv.reservation_expiry(t.bookings, t.panels, t.holidays, as_of))
+    renewals.expire_holds(t.bookings, expiry, as_of, target_dir or scratch_path(spark, "tables"))
+    return expiry
 
 
 def campaign_status(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -50,8 +58,11 @@ def campaign_messages(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Data
     return rv.campaign_messages(t.contract_items, as_of, t.sent_messages)
 
 
-def reservation_alerts(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS) -> DataFrame:
-    return rv.reservation_alerts(Tables(spark, tables_dir).bookings, as_of)
+def reservation_alerts(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS, target_dir: str | None = None) -> DataFrame:
+    """Queues the alerts that the outbox under ``target_dir`` doesn't hold yet."""
+    alerts = cut_lineage(rv.reservation_alerts(Tables(spark, tables_dir).bookings, as_of))
+    renewals.queue_alerts(alerts, target_dir or scratch_path(spark, "tables"))
+    return alerts
 
 
 def renewal_option_register(spark: SparkSession, tables_dir: str, runs=REGISTER_RUNS, target_dir: str | None = None) -> DataFrame:
@@ -98,8 +109,6 @@ def renewal_holds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def renewal_priority_run(spark: SparkSession, tables_dir: str, as_of=AS_OF_TS) -> DataFrame:
     """Periodic renewal run: create and realign renewal holds, then recompute the priority and
     stored slot block of every open hold on the updated booking table."""
-    from siteledger.session import cut_lineage
-
     t = Tables(spark, tables_dir)
     holds = cut_lineage(rv.renewal_holds(t.bookings, t.panels))
     updated = cut_lineage(rv.apply_renewal_holds(t.bookings, holds, as_of))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.operators import webhooks as wh
-from siteledger.session import scratch_path
+from siteledger.session import cut_lineage, scratch_path
+from siteledger.sources.merge import write_version
 from siteledger.sources.tables import Tables
 from siteledger.streaming import signature_status
 from siteledger.streaming.sources import table_stream
@@ -32,16 +33,19 @@ def signer_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signature_status_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Runs the status stream over the callbacks until it has consumed what is available and
-    returns the current status per document."""
+    """Runs the status stream over the callbacks until it has consumed what is available, copies the
+    current status per document to its contract items, written beside the stream's output, and
+    returns it."""
     run = scratch_path(spark, "signature_status")
     events = table_stream(spark, tables_dir, "sign_webhooks", max_files_per_trigger)
     items = Tables(spark, tables_dir).contract_items
     q = signature_status.run_status_stream(events, items, os.path.join(run, "out"), os.path.join(run, "checkpoint"))
     q.awaitTermination()
-    return signature_status.current_status(spark, os.path.join(run, "out")).select(
+    statuses = cut_lineage(signature_status.current_status(spark, os.path.join(run, "out")).select(
         "doc", F.col("final_status").cast("int"), "n_events", "last_event_ts"
-    )
+    ))
+    write_version(item_statuses(items, statuses), os.path.join(run, "items"))
+    return statuses
 
 
 def item_statuses(items: DataFrame, statuses: DataFrame) -> DataFrame:

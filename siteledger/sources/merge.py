@@ -146,8 +146,8 @@ def upsert_table(source: DataFrame, base_path: str, keys: Sequence[str], mode: s
     return path, counts
 
 
-def stored(rows: DataFrame, name: str, keys: Sequence[str], target_dir: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, name: str, keys: Sequence[str], target_dir: str | None = None, on_missing: str | None = None) -> DataFrame:
     """Merges ``rows`` by key into the table ``name`` under ``target_dir`` (by default a run folder
     under the shared checkpoint folder) and returns them as they were written."""
-    path, _ = upsert_table(rows, os.path.join(target_dir or scratch_path(rows.sparkSession, "tables"), name), keys)
+    path, _ = upsert_table(rows, os.path.join(target_dir or scratch_path(rows.sparkSession, "tables"), name), keys, "changed", on_missing)
     return rows.sparkSession.read.parquet(path).where("_action != 'keep'").select(rows.columns)

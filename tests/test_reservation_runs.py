@@ -4,8 +4,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from siteledger.plans import contracts, reservations, signatures
-from siteledger.sources.merge import latest_version
+from siteledger.plans import contracts, reservations, scoring, signatures
+from siteledger.sources.merge import latest_version, write_version
 from siteledger.sources.tables import Tables
 
 
@@ -61,3 +61,33 @@ def test_merged_items_keep_the_columns_of_the_table(spark, sf0001):
     assert set(items.columns) <= set(merged.columns)
     kept = merged.where("action <> 'insert'").select("item_id", "contract_id", "seller_id", "sign_document_id", "updated_at")
     assert kept.count() > 0 and kept.exceptAll(items.select(kept.columns)).count() == 0
+
+
+def test_jobs_store_what_they_decide(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="steps-")
+    slots = {r.booking_id: r.slot_start for r in reservations.assign_slots(spark, sf0001, target_dir=target).collect()}
+    assert slots.items() <= {r.booking_id: r.slot_start for r in latest_version(spark, f"{target}/bookings").collect()}.items()
+
+    expired = reservations.reservation_expiry_run(spark, sf0001, target_dir=target).where("expired")
+    after = latest_version(spark, f"{target}/bookings").where("cancelled_at = timestamp_ntz'2026-12-01 10:00:00' AND status = 'EXPIRADA'")
+    assert expired.count() > 0 and expired.join(after, "booking_id", "left_anti").count() == 0
+    assert latest_version(spark, f"{target}/expired").agg(F.sum("n")).first()[0] == expired.count()
+
+    n = reservations.reservation_alerts(spark, sf0001, target_dir=target).count()
+    reservations.reservation_alerts(spark, sf0001, target_dir=target)
+    assert latest_version(spark, f"{target}/outbox").count() == n
+
+    scores = scoring.score_customers(spark, sf0001, target_dir=target, run_id="first")
+    spark.createDataFrame([(scores.first().company_id,)], "company_id long").write.parquet(f"{target}/customers/version=00000009")
+    scoring.score_customers(spark, sf0001, target_dir=target, run_id="second")
+    assert latest_version(spark, f"{target}/customers").where("score IS NOT NULL").count() == 1
+    assert spark.read.parquet(f"{target}/scores/by_run/run_id=first").count() == scores.count()
+
+
+def test_bridges_drop_links_that_left_the_source(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="bridges-")
+    links = contracts.booking_bridges(spark, sf0001, target_dir=target)
+    gone = links.limit(1).withColumns({"booking_key": F.lit("left the source"), "_action": F.lit("insert")})
+    write_version(links.withColumn("_action", F.lit("insert")).unionByName(gone), f"{target}/booking_bridges")
+    assert contracts.booking_bridges(spark, sf0001, target_dir=target).count() == links.count()
+    assert latest_version(spark, f"{target}/booking_bridges").where("booking_key = 'left the source'").count() == 0

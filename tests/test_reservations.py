@@ -157,3 +157,20 @@ def test_campaign_messages_skip_sent_and_count_unread(spark, sf001):
     reads = msgs.limit(1).select(F.col("seller_id").alias("user_id"), "message_key")
     unread = rv.unread_counts(msgs, reads)
     assert unread.agg(F.sum("unread")).first()[0] == n - 1
+
+
+def test_realigned_hold_moves_to_the_block_of_its_new_period(spark):
+    # Made up for the test: a digital site of two slots. The renewal hold has old dates and slot 1, which
+    # another booking takes in the hold's new period.
+    occupation = (1, "C1", 1, "1D", "CONTRATO", "ATIVA", dt.date(2026, 1, 1), dt.date(2026, 6, 30), 2, 2, None, 1080,
+                  dt.datetime(2025, 12, 1), 1, None, None, 0, None, 10)
+    other = (2, "C2", 1, "1D", "CONTRATO", "ATIVA", dt.date(2026, 7, 1), dt.date(2026, 9, 30), 1, 1, None, 1080,
+             dt.datetime(2025, 12, 2), 1, None, None, 0, None, 11)
+    hold = (3, "PREFRENOV-X", 1, "1D", "RESERVA", "ATIVA", dt.date(2027, 1, 1), dt.date(2027, 2, 28), 1, 1, None, 1080,
+            dt.datetime(2025, 12, 3), 1, None, None, 2, 1, None)
+    panels = spark.createDataFrame([(1, "DIGITAL", 2, ["1D"])], "site_id long, panel_type string, face_count int, faces array<string>")
+    bookings = _holds(spark, [occupation, other, hold])
+    holds = rv.renewal_holds(bookings, panels)
+    after = {r.booking_id: r for r in rv.apply_renewal_holds(bookings, holds, "2026-05-01 00:00:00").collect()}
+    assert len(after) == 3
+    assert (after[3].start_date, after[3].end_date, after[3].slot_start, after[3].slot_end) == (dt.date(2026, 7, 1), dt.date(2026, 12, 31), 2, 2)

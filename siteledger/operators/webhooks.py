@@ -22,7 +22,7 @@ STATUS_BY_CODE = {1: 8, 3: 9, 4: 6}
 ERROR_CODE = 6
 CANCELLED, CONCLUDED = 9, 8
 
-_SCALAR = r'\s*:\s*(?:"([^"\\]*[^"\\\s][^"\\]*)"|(-?[0-9]+(?:\.[0-9]+)?))'
+_SCALAR = r'\s*:\s*(?:"(?!\s*")((?:[^"\\]|\\.)++)"|(-?[0-9]+(?:\.[0-9]+)?))'
 
 
 def first_key_value(text: Column, keys: str) -> Column:
@@ -31,7 +31,8 @@ def first_key_value(text: Column, keys: str) -> Column:
     pattern = r'(?i)"(?:' + keys + r')"' + _SCALAR
     as_text = F.regexp_extract(text, pattern, 1)
     as_num = F.regexp_extract(text, pattern, 2)
-    return F.when(as_text != "", F.trim(as_text)).when(as_num != "", as_num)
+    unescaped = F.when(as_text.contains("\\"), F.from_json(F.concat(F.lit('["'), as_text, F.lit('"]')), "array<string>")[0]).otherwise(as_text)
+    return F.when(as_text != "", F.trim(unescaped)).when(as_num != "", as_num)
 
 
 def parse_event_time(c: Column) -> Column:

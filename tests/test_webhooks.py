@@ -4,7 +4,9 @@ import datetime as dt
 import json
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from siteledger.operators import webhooks as wh
 from siteledger.plans import signatures as jobs
 
 
@@ -131,3 +133,11 @@ def test_signer_state_matches_python(spark, sf001):
     got = {(r.doc, r.email): (r.sent_at, r.viewed_at, r.signed_at, r.viewed, r.signed, r.error, r.status)
            for r in jobs.signer_state(spark, sf001).collect()}
     assert got == expected
+
+
+def test_values_with_escapes_are_read(spark):
+    # Made up for the test: an escaped value, a blank one before the right key, and an escaped quote.
+    texts = ['{"uuid": "ab\\u0063-1", "x": {"uuid": "later"}}', '{"uuid": "  ", "b": {"UUID": "second"}}', '{"uuid": "a\\"b\\\\c", "uuid": "no"}', '{"a": 1}']
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = frame.select("i", wh.first_key_value(F.col("t"), "uuid").alias("v")).orderBy("i").collect()
+    assert [r.v for r in got] == ["abc-1", "second", 'a"b\\c', None]

@@ -1,17 +1,18 @@
 """Exact Jaccard join of documents on word shingles, and the groups that its links form.
 
-Sets that are equal become one class, whose representative stands for all copies.  Then two steps
-find every link between classes:
-
-1. Each class is measured against the hubs of a few MinHash buckets, where the hub is the set that
-   shares most with others.  That settles most of a group of near copies with one comparison per
-   member, and leaves each member with a known distance to a hub.  Sets that just miss the hub are
-   measured against a few other members.
-2. An inverted index over the rarest shingles of each set, in which any two similar sets must meet,
-   yields the remaining candidates.  Its lists skip sets of other sizes or with too little left
-   after the meeting position, and members of one group.  What is known about two sets' distances
-   to a common hub decides most other pairs, since Jaccard distance obeys the triangle inequality.
-   Of the rest, a few pairs of each group are measured first, because one link joins two groups.
+Sets that are equal become one class, whose representative stands for all copies.  Relations between
+sets spare most comparisons of the others:
+
+1. An inverted index lists, for each of the rarest shingles of a set, the sets that hold it; similar
+   sets must meet in one of these lists.  Sets of one size that hold the shingle at one position form
+   a block, and blocks that can't reach the needed overlap with any other are skipped whole.  The sets
+   left in a list go to the family of its smallest member, so near copies share very few families,
+   and no pairs are formed.
+2. A family's sets meet in one task.  The overlaps of a leader with all others are counted once; those
+   of each set similar to the leader follow from them by the few shingles in which the two differ.
+   Only links that join two groups leave the task, and a family that is one group is done.
+3. A family too large for a task is cut into blocks, which are joined as above.  What then still lies
+   outside the family's largest group is compared with all of its blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.llm.bitmaps import mark
@@ -31,14 +32,14 @@ from siteledger.llm.words import in_chunks, mix
 SHINGLE = 5
 #: Sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-HUB_BUCKETS = 8
-#: Pairs of each group, besides its best, that are measured before all others.
-TRIES = 12
-CANDIDATE = "a long, b long, group_a long, group_b long, meetings long"
+#: Shingles of all sets that meet in one block, about.
+BLOCK = 1 << 17
+#: Bytes of each hash that travel with a set: two sets of 10,000 shingles agree by chance once in 10,000 pairs.
+KEPT = 5
 #: Counters for the order of shingles by frequency: 4 MB, and as many parts to sum them in.
 COUNTERS, PARTS = 1 << 20, 64
-#: Half a hash tells shingles of a bucket apart; the few that it doesn't only add candidates.
-POSTING = np.dtype([("id", "<i8"), ("group", "<i8"), ("hub", "<i8"), ("distance", "<f4"), ("size", "<u4"), ("place", "<u4"), ("shingle", "<u4")])
+#: Half a hash tells shingles of a bucket apart; the few that it doesn't only add comparisons.
+POSTING = np.dtype([("id", "<i8"), ("size", "<u4"), ("place", "<u4"), ("shingle", "<u4")])
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -64,11 +65,11 @@ def _signed(x: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Per document doc_id, size and id of its set (equal sets have equal ids), MinHash values and
-    text; and rows with ``part`` that hold a task's counts of shingles."""
-    schema = "doc_id long, size long, id long, least array<long>, text string, part int, counts binary"
+    """Per document doc_id, size and id of its set (equal sets have equal ids) and text; and rows with
+    ``part`` that hold a task's counts of shingles."""
+    schema = "doc_id long, size long, id long, text string, part int, counts binary"
     names = [c.split()[0] for c in schema.split(", ")]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string(), pa.int32(), pa.binary()]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
@@ -78,11 +79,10 @@ def describe(docs: DataFrame) -> DataFrame:
                 sets = list(shingle_sets(part["text"].to_pylist()))
                 counts += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
                 ids = _signed(np.array([mix(s).sum(dtype=np.uint64) for s in sets]))
-                least = [_signed(np.array([(s * np.uint64(2 * k + 0x9E3779B97F4A7C15)).min() for k in range(HUB_BUCKETS)])) if len(s) else [] for s in sets]
-                columns = [part["doc_id"], [len(s) for s in sets], ids, least, part["text"], None, None]
+                columns = [part["doc_id"], [len(s) for s in sets], ids, part["text"], None, None]
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.nulls(len(sets), t) if c is None else pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
         slices = [x.tobytes() for x in np.split(counts, PARTS)]
-        yield pa.RecordBatch.from_arrays([*(pa.nulls(PARTS, t) for t in types[:5]), pa.array(range(PARTS), types[5]), pa.array(slices, types[6])], names)
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(PARTS, t) for t in types[:4]), pa.array(range(PARTS), types[4]), pa.array(slices, types[5])], names)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
@@ -102,143 +102,179 @@ def shingle_ranks(described: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(r.ranks for r in sorted(parts.collect())) or bytes(COUNTERS), np.uint8)
 
 
-def measure(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The exact sizes of intersection and union for pairs (a, b) of classes."""
-    names = ["a", "b", "common", "together"]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, mine = None, np.zeros(0, np.uint64)
-        for batch in batches:
-            left, common, together = batch["a"].to_pylist(), [], []
-            others = shingle_sets(batch["other"].to_pylist())
-            for i, other in enumerate(others):
-                if left[i] != key:
-                    key, mine = left[i], next(shingle_sets([batch["text"][i].as_py()]))
-                n = len(np.intersect1d(mine, other, assume_unique=True))
-                common.append(n)
-                together.append(len(mine) + len(other) - n)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(common, pa.int64()), pa.array(together, pa.int64())], names)
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    roots = classes.join(by_key(ends), "id").select("id", F.col("root").alias("doc_id"))
-    wanted = mark(texts, roots, "id").where("listed").join(by_key(roots), ["id", "doc_id"]).select("id", "text")
-    wanted = written(wanted.dropDuplicates(["id"]), "set-texts")
-    both = pairs.join(by_key(wanted.select(F.col("id").alias("b"), F.col("text").alias("other"))), "b")
-    both = both.join(by_key(wanted.withColumnRenamed("id", "a")), "a")
-    return written(both.select("a", "b", "text", "other").mapInArrow(compare, ", ".join(f"{c} long" for c in names)), "set-overlaps")
-
-
-def linked(measured: DataFrame) -> DataFrame:
-    return measured.where(100 * F.col("common") >= PERCENT * F.col("together")).select("a", "b")
-
-
-def shared_buckets(described: DataFrame) -> DataFrame:
-    """id, bucket, value and n for the MinHash buckets of n classes, two or more."""
-    key = ["bucket", "value"]
-    buckets = described.where("size > 0").select("id", F.posexplode("least").alias(*key)).distinct()
-    return written(buckets.join(by_key(buckets.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")), key), "set-buckets")
-
-
-def hub_pairs(shared: DataFrame) -> DataFrame:
-    """Classes with the hubs of at least two of their buckets, where the hub is the set whose buckets
-    are fullest."""
-    key = ["bucket", "value"]
-    scores = shared.groupBy("id").agg(F.sum("n").alias("score"))
-    hubs = shared.join(by_key(scores), "id").groupBy(*key).agg(F.max(F.struct("score", "id")).alias("hub"))
-    pairs = shared.join(by_key(hubs), key).select(F.col("hub.id").alias("a"), F.col("id").alias("b")).where("a != b")
-    return written(pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b"), "set-pairs")
-
-
-def second_pairs(shared: DataFrame, measured: DataFrame) -> DataFrame:
-    """Sets that just missed their hub, each with one other set from each of its buckets."""
-    missed = measured.where(100 * F.col("common") >= 50 * F.col("together")).select(F.col("b").alias("id"))
-    missed = missed.join(linked(measured).select(F.col("b").alias("id")), "id", "anti").distinct()
-    others = shared.groupBy("bucket", "value").agg(F.min("id").alias("a"))
-    pairs = shared.join(missed, "id").join(others, ["bucket", "value"]).select("a", F.col("id").alias("b")).where("a != b").distinct()
-    return written(pairs.join(measured, ["a", "b"], "anti"), "set-pairs")
-
-
-def remaining_pairs(texts: DataFrame, known: DataFrame, ranks: np.ndarray, buckets: int) -> DataFrame:
-    """Pairs of classes that may be similar, lie in different groups and aren't decided yet.
-
-    ``known`` has, for classes with copies or measured distances, id, root, group, hub and distance;
-    any other document is a class and group of its own.
-    """
+def families(texts: DataFrame, ranks: np.ndarray, buckets: int) -> DataFrame:
+    """family, id and size of the sets that may have a similar one; each similar pair shares a family."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            info = {c: batch[c].to_numpy() for c in ("id", "group", "hub", "distance")}
-            rows, to = [], [np.zeros(0, np.int64)]
-            for i, s in enumerate(shingle_sets(batch["text"].to_pylist())):
+            rows, to = [np.zeros(0, POSTING)], [np.zeros(0, np.int64)]
+            for own, s in zip(batch["id"].to_pylist(), shingle_sets(batch["text"].to_pylist()), strict=True):
                 order = np.argsort(ranks[(s & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56) | s >> np.uint64(8))
                 first = order[: len(s) - -(-PERCENT * len(s) // 100) + 1]
                 row = np.zeros(len(first), POSTING)
-                row["shingle"], row["size"], row["place"] = s[first] >> np.uint64(32), len(s), np.arange(len(first))
-                for c, values in info.items():
-                    row[c] = values[i]
+                row["id"], row["size"], row["place"], row["shingle"] = own, len(s), np.arange(len(first)), s[first] >> np.uint64(32)
                 rows.append(row)
                 to.append((s[first] & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets)
-            rows = np.concatenate(rows) if rows else np.zeros(0, POSTING)
-            to = np.concatenate(to)
+            rows, to = np.concatenate(rows), np.concatenate(to)
             rows = rows[np.argsort(to, kind="stable")]
             ends = np.cumsum(np.bincount(to, minlength=buckets))
             data = [x.tobytes() for x in np.split(rows, ends[:-1])]
             yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(data, pa.binary())], ["bucket", "postings"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, held = None, []
-        for batch in batches:
-            for to, data in zip(batch["bucket"].to_pylist(), batch["postings"].to_pylist(), strict=True):
-                if to != bucket and held:
-                    yield from _candidates(np.concatenate(held))
+        for postings in _by_key(batches, ["bucket"]):
+            found = family_members(np.concatenate([np.frombuffer(x, POSTING) for x in postings["postings"].to_pylist()]))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["family", "id", "size"])
+
+    postings = texts.select("id", "text").mapInArrow(post, "bucket int, postings binary").where("length(postings) > 0")
+    met = postings.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, "family long, id long, size long")
+    return written(met.distinct(), "set-families")
+
+
+def _by_key(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
+    """The rows of sorted batches, one table for each value of ``key``."""
+    held, last = [], None
+    for batch in batches:
+        keys = np.stack([batch[k].to_numpy() for k in key])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if start < end:
+                now = keys[:, start].tolist()
+                if held and now != last:
+                    yield pa.Table.from_batches(held)
                     held = []
-                bucket = to
-                held.append(np.frombuffer(data, POSTING))
-        if held:
-            yield from _candidates(np.concatenate(held))
-
-    marked = mark(texts, known, "id")
-    alone = marked.where("not listed").select("id", "text", F.col("id").alias("group"), F.col("id").alias("hub"), F.lit(0.0).alias("distance"))
-    rest = marked.where("listed").join(by_key(known), "id", "left").where("root is null or root = doc_id")
-    rest = rest.select("id", "text", *[F.coalesce(c, "id").alias(c) for c in ("group", "hub")], F.coalesce("distance", F.lit(0.0)).alias("distance"))
-    postings = alone.unionAll(rest).mapInArrow(post, "bucket int, postings binary").where("length(postings) > 0")
-    met = postings.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, CANDIDATE)
-    keys = ["a", "b", "group_a", "group_b"]
-    return written(met.groupBy(*keys).agg(F.sum("meetings").alias("meetings")), "set-candidates")
-
-
-def _candidates(x: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pairs of postings of the same shingle that can belong to similar sets of different groups."""
-    x = x[np.lexsort((x["size"], x["shingle"]))]
-    same = x["shingle"][1:] == x["shingle"][:-1]
-    listed = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-    x = x[listed]
-    at, step, size = np.arange(len(x)), 1, x["size"].astype(np.int64)
-    rest = size - x["place"]
-    limit = 1 - PERCENT / 100
-    while len(at := at[at < len(x) - step]):
-        # Sizes ascend within a list, so once a partner is too large all later ones are.
-        other = at + step
-        at = at[(x["shingle"][at] == x["shingle"][other]) & (100 * size[at] >= PERCENT * size[other])]
-        other = at + step
-        enough = (100 + PERCENT) * np.minimum(rest[at], rest[other]) >= PERCENT * (size[at] + size[other])
-        apart = np.abs(x["distance"][at] - x["distance"][other]) > limit + 1e-6
-        keep = enough & (x["group"][at] != x["group"][other]) & ~(apart & (x["hub"][at] == x["hub"][other]))
-        a, b = x[at[keep]], x[other[keep]]
-        if len(a):
-            swap = a["id"] > b["id"]
-            a, b = np.where(swap, b, a), np.where(swap, a, b)
-            pairs, meetings = np.unique(np.stack([a["id"], b["id"], a["group"], b["group"]]), axis=1, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), pa.array(meetings)], [c.split()[0] for c in CANDIDATE.split(", ")])
-        step += 1
-
-
-def _still_apart(candidates: DataFrame, groups: DataFrame) -> DataFrame:
-    """The candidates whose ends lie in different groups, with these groups."""
-    for end in ("a", "b"):
-        now = groups.select(F.col("id").alias(end), F.col("component").alias("now"))
-        candidates = candidates.join(by_key(now), end, "left").withColumn(f"group_{end}", F.coalesce("now", end)).drop("now")
-    return written(candidates.where("group_a != group_b"), "set-candidates")
+                last = now
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def family_members(x: np.ndarray) -> np.ndarray:
+    """Families (rows family, id, size) of the sets in the index lists of some postings."""
+    x = x[np.lexsort((x["place"], x["size"], x["shingle"]))]
+    shingle, size, place = (x[c].astype(np.int64) for c in ("shingle", "size", "place"))
+    # A block holds the sets of one size with the shingle at one position.
+    start = np.flatnonzero(np.diff(shingle, prepend=-1) | np.diff(size, prepend=-1) | np.diff(place, prepend=-1))
+    many = np.diff(start, append=len(x)) > 1
+    of_list, size, place = np.cumsum(np.diff(shingle[start], prepend=-1) != 0) << 33, size[start], place[start]
+    # The largest partner that the shingles from this position on can still satisfy.
+    most = (100 + PERCENT) * (size - place) // PERCENT - size
+    last = np.searchsorted(of_list + size, of_list + most, "right") - 1
+    at = np.arange(len(start))
+    before = np.minimum(last, at - 1)
+    best = np.maximum.accumulate(of_list + np.maximum(most, 0))
+    smaller = (before >= 0) & (best[before] >= of_list + size)
+    useful = (last > at) | smaller | (many & (most >= size))
+    kept = np.repeat(useful, np.diff(start, append=len(x)))
+    x = x[kept]
+    if not len(x):
+        return np.zeros((3, 0), np.int64)
+    size = x["size"].astype(np.int64)
+    cut = (x["shingle"][1:] != x["shingle"][:-1]) | (100 * size[:-1] < PERCENT * size[1:])
+    start = np.concatenate([[0], np.flatnonzero(cut) + 1])
+    n = np.diff(start, append=len(x))
+    found = np.stack([np.repeat(np.minimum.reduceat(x["id"], start), n), x["id"], size])[:, np.repeat(n > 1, n)]
+    found = found[:, np.lexsort(found[:2])]
+    return found[:, np.diff(found[0], prepend=0).astype(bool) | np.diff(found[1], prepend=0).astype(bool)]
+
+
+def joining_links(sets: list[np.ndarray], group: np.ndarray, asks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links between sets of different groups, each of which joins two groups, until no set that asks
+    has a similar one in another group."""
+    size = np.array([len(s) for s in sets])
+    names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    holders = np.repeat(np.arange(len(sets)), size)[np.argsort(codes, kind="stable")]
+    lists = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=len(names)))])
+    codes = np.split(codes, np.cumsum(size)[:-1])
+    group, waits = group.copy(), asks.copy()
+
+    def count(shingles: np.ndarray) -> np.ndarray:
+        """How many of the shingles each set holds."""
+        n = lists[shingles + 1] - lists[shingles]
+        ends = np.cumsum(n)
+        places = np.repeat(lists[shingles] - ends + n, n) + np.arange(n.sum())
+        return np.bincount(holders[places], minlength=len(sets))
+
+    while waits.any() and (group != group[0]).any():
+        leader = int(np.argmax(waits))
+        held = np.zeros(len(names), bool)
+        held[codes[leader]] = True
+        answers = count(codes[leader])
+        alike = waits & (100 * answers >= PERCENT * (size + size[leader] - answers))
+        alike[leader] = False
+        for own in [leader, *np.flatnonzero(alike).tolist()]:
+            waits[own] = False
+            common = answers
+            if own != leader:
+                mine = codes[own]
+                more = mine[~held[mine]]
+                held[mine] ^= True
+                # Now the leader's shingles that this set lacks are marked, besides its own extra ones.
+                less = codes[leader][held[codes[leader]]]
+                held[mine] ^= True
+                common = answers + count(more) - count(less)
+            linked = (100 * common >= PERCENT * (size + size[own] - common)) & (group != group[own])
+            for other in np.flatnonzero(linked).tolist():
+                if group[other] != group[own]:
+                    yield own, other
+                    group[group == group[other]] = group[own]
+            if (group == group[0]).all():
+                return
+
+
+def join_families(texts: DataFrame, members: DataFrame, key: list[str]) -> DataFrame:
+    """Links (a, b) between the sets that meet under ``key``.  Columns of ``members``: the key, id, the
+    group that is known so far, and asks, whether links of this set are wanted."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                sets = [s.view(np.uint8).reshape(-1, 8)[:, :KEPT].tobytes() for s in shingle_sets(part["text"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([part["id"], part["places"], pa.array(sets, pa.binary())], ["id", "places", "shingles"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for family in _by_key(batches, key):
+            ids, group, asks = (family[c].to_numpy() for c in ("id", "group", "asks"))
+            if (ids != ids[0]).any():
+                sets = [_unpacked(x) for x in family["shingles"].to_pylist()]
+                links = np.array(list(joining_links(sets, group, asks.astype(bool))), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[links[:, 0]]), pa.array(ids[links[:, 1]])], ["a", "b"])
+
+    place = F.struct(*key, "group", "asks")
+    places = members.groupBy("id").agg(F.collect_list(place).alias("places"))
+    wanted = mark(texts, members, "id").where("listed").select("id", "text").join(by_key(places), "id").select("id", "places", "text")
+    sets = wanted.mapInArrow(hashed, f"id long, places {places.schema['places'].dataType.simpleString()}, shingles binary")
+    rows = sets.select("id", "shingles", F.inline("places"))
+    return written(rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "a long, b long"), "set-links")
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // KEPT, 8), np.uint8)
+    out[:, :KEPT] = np.frombuffer(data, np.uint8).reshape(-1, KEPT)
+    return out.view(np.uint64).ravel()
+
+
+def _blocks(volume: Column) -> Column:
+    return F.ceil(volume / BLOCK).cast("int")
+
+
+def _block_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+
+
+def links_across(texts: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """The links that blocks of one family still lack: sets outside its largest group are compared
+    with all of its sets."""
+    groups = components(links).withColumnRenamed("component", "group")
+    members = members.join(by_key(groups), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    volumes = members.groupBy("family", "group").agg(F.sum("size").alias("volume"))
+    volumes = volumes.groupBy("family").agg(F.max_by("group", "volume").alias("largest"), _blocks(F.sum("volume") - F.max("volume")).alias("outer"))
+    members = written(members.join(by_key(volumes.where("outer > 0")), "family"), "set-families")
+    every = members.select("*", _block_of("blocks").alias("block"), F.explode(F.sequence(F.lit(0), F.col("outer") - 1)).alias("other"), F.lit(False).alias("asks"))
+    outside = members.where("group != largest")
+    outside = outside.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), _block_of("outer").alias("other"), F.lit(True).alias("asks"))
+    return join_families(texts, every.unionAll(outside), ["family", "block", "other"])
 
 
 def grouped(docs: DataFrame) -> DataFrame:
@@ -251,33 +287,24 @@ def grouped(docs: DataFrame) -> DataFrame:
     """
     described = written(describe(docs), "shingle-sets")
     rows = described.where("part is null")
-    sets, texts = rows.select("doc_id", F.xxhash64("text").alias("text_key"), "size", "id", "least"), rows.where("size > 0 and doc_id is not null").select("id", "doc_id", "text")
-    classes = sets.where("size > 0").groupBy("id").agg(F.min("doc_id").alias("root"), F.count("*").alias("copies"))
-    classes = written(classes, "set-classes")
-
-    shared = shared_buckets(sets)
-    measured = measure(hub_pairs(shared), classes, texts)
-    measured = measured.unionAll(measure(second_pairs(shared, measured), classes, texts))
-    links = linked(measured)
-    groups = written(components(links).withColumnRenamed("component", "group"), "set-groups")
-    distance = 1 - F.col("common") / F.col("together")
-    hubs = measured.select(F.col("b").alias("id"), F.struct(distance.alias("distance"), F.col("a").alias("hub")).alias("known")).groupBy("id").agg(F.min("known").alias("known"))
-    known = classes.join(by_key(groups), "id", "left").join(by_key(hubs), "id", "left").where("copies > 1 or group is not null or known is not null")
-    known = written(known.select("id", "root", "group", "known.*"), "set-distances")
+    sets, texts = rows.select("doc_id", F.xxhash64("text").alias("text_key"), "size", "id"), rows.where("size > 0 and doc_id is not null").select("id", "doc_id", "text")
+    classes = written(sets.where("size > 0").groupBy("id").agg(F.min("doc_id").alias("root"), F.count("*").alias("copies")), "set-classes")
+
+    # One document stands for all copies.
+    copied = classes.where("copies > 1").select("id", F.col("root").alias("doc_id"))
+    marked = mark(texts, copied, "id")
+    repeated = marked.where("listed").join(by_key(classes.select("id", F.col("root").alias("doc_id"))), ["id", "doc_id"], "semi")
+    texts = marked.where("not listed").unionAll(repeated).select("id", "text")
 
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = remaining_pairs(texts, known, shingle_ranks(described), buckets)
-    for last in (False, True):
-        pairs = candidates.select("a", "b")
-        if not last:
-            pair = F.struct("a", "b")
-            some = F.explode(F.array(F.max_by(pair, "meetings"), *[F.max_by(pair, F.xxhash64("a", "b", F.lit(i))) for i in range(TRIES)])).alias("pair")
-            pairs = candidates.groupBy("group_a").agg(some).unionAll(candidates.groupBy("group_b").agg(some)).select("pair.*").distinct()
-        pairs = written(pairs, "set-pairs")
-        links = links.unionAll(linked(measure(pairs, classes, texts)))
-        final = components(links)
-        if not last:
-            candidates = _still_apart(candidates.join(pairs, ["a", "b"], "anti"), final)
+    members = families(texts, shingle_ranks(described), buckets)
+    large = members.groupBy("family").agg(_blocks(F.sum("size")).alias("blocks")).where("blocks > 1")
+    members = written(members.join(by_key(large), "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))), "set-families")
+    placed = members.select("family", _block_of("blocks").alias("block"), "id", F.col("id").alias("group"), F.lit(True).alias("asks"))
+    links = join_families(texts, placed, ["family", "block"])
+    links = links.unionAll(links_across(texts, members.where("blocks > 1"), links))
+
+    final = components(links)
     least = classes.join(final, "id").groupBy("component").agg(F.min("root").alias("first"))
     roots = classes.join(final.join(least, "component"), "id", "left").select("id", F.coalesce("first", "root").alias("component_id"), F.coalesce("component", "id").alias("group"))
     out = sets.join(by_key(roots), "id", "left")

@@ -36,6 +36,9 @@ PERCENT = 75
 BLOCK = 1 << 17
 #: Bytes of each hash that travel with a set: two sets of 10,000 shingles agree by chance once in 10,000 pairs.
 KEPT = 5
+#: One in so many of a set's shingles is listed on top of those needed for similar sets to meet once, so
+#: that they meet more often and sets that share a few shingles by chance stand out.
+SPARE = 40
 #: Counters for the order of shingles by frequency: 4 MB, and as many parts to sum them in.
 COUNTERS, PARTS = 1 << 20, 64
 #: Half a hash tells shingles of a bucket apart; the few that it doesn't only add comparisons.
@@ -102,6 +105,12 @@ def shingle_ranks(described: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(r.ranks for r in sorted(parts.collect())) or bytes(COUNTERS), np.uint8)
 
 
+def meetings(size: int | np.ndarray) -> int | np.ndarray:
+    """How many of their listed shingles two similar sets of this size, or larger ones, share at least:
+    the lists hold so many more of each set's shingles than they would need for one to be shared."""
+    return 1 + size // SPARE
+
+
 def families(texts: DataFrame, ranks: np.ndarray, buckets: int) -> DataFrame:
     """family, id and size of the sets that may have a similar one; each similar pair shares a family."""
 
@@ -110,7 +119,7 @@ def families(texts: DataFrame, ranks: np.ndarray, buckets: int) -> DataFrame:
             rows, to = [np.zeros(0, POSTING)], [np.zeros(0, np.int64)]
             for own, s in zip(batch["id"].to_pylist(), shingle_sets(batch["text"].to_pylist()), strict=True):
                 order = np.argsort(ranks[(s & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56) | s >> np.uint64(8))
-                first = order[: len(s) - -(-PERCENT * len(s) // 100) + 1]
+                first = order[: len(s) - -(-PERCENT * len(s) // 100) + meetings(len(s))]
                 row = np.zeros(len(first), POSTING)
                 row["id"], row["size"], row["place"], row["shingle"] = own, len(s), np.arange(len(first)), s[first] >> np.uint64(32)
                 rows.append(row)
@@ -124,11 +133,14 @@ def families(texts: DataFrame, ranks: np.ndarray, buckets: int) -> DataFrame:
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in _by_key(batches, ["bucket"]):
             found = family_members(np.concatenate([np.frombuffer(x, POSTING) for x in postings["postings"].to_pylist()]))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["family", "id", "size"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["family", "id", "size", "n"])
 
     postings = texts.select("id", "text").mapInArrow(post, "bucket int, postings binary").where("length(postings) > 0")
-    met = postings.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, "family long, id long, size long")
-    return written(met.distinct(), "set-families")
+    met = postings.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, "family long, id long, size long, n long")
+    by_set = met.groupBy("id", "size").agg(F.sum("n").alias("n"), F.collect_set("family").alias("families"))
+    # The smallest partner of a set has PERCENT of its size.
+    least = 1 + F.floor(F.col("size") * PERCENT / 100 / SPARE)
+    return written(by_set.where(F.col("n") >= least).select(F.explode("families").alias("family"), "id", "size"), "set-families")
 
 
 def _by_key(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
@@ -150,7 +162,7 @@ def _by_key(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Ta
 
 
 def family_members(x: np.ndarray) -> np.ndarray:
-    """Families (rows family, id, size) of the sets in the index lists of some postings."""
+    """Families (rows family, id, size and number of shared postings) of the sets in some index lists."""
     x = x[np.lexsort((x["place"], x["size"], x["shingle"]))]
     shingle, size, place = (x[c].astype(np.int64) for c in ("shingle", "size", "place"))
     # A block holds the sets of one size with the shingle at one position.
@@ -158,7 +170,7 @@ def family_members(x: np.ndarray) -> np.ndarray:
     many = np.diff(start, append=len(x)) > 1
     of_list, size, place = np.cumsum(np.diff(shingle[start], prepend=-1) != 0) << 33, size[start], place[start]
     # The largest partner that the shingles from this position on can still satisfy.
-    most = (100 + PERCENT) * (size - place) // PERCENT - size
+    most = (100 + PERCENT) * (size - place + meetings(size) - 1) // PERCENT - size
     last = np.searchsorted(of_list + size, of_list + most, "right") - 1
     at = np.arange(len(start))
     before = np.minimum(last, at - 1)
@@ -168,14 +180,15 @@ def family_members(x: np.ndarray) -> np.ndarray:
     kept = np.repeat(useful, np.diff(start, append=len(x)))
     x = x[kept]
     if not len(x):
-        return np.zeros((3, 0), np.int64)
+        return np.zeros((4, 0), np.int64)
     size = x["size"].astype(np.int64)
     cut = (x["shingle"][1:] != x["shingle"][:-1]) | (100 * size[:-1] < PERCENT * size[1:])
     start = np.concatenate([[0], np.flatnonzero(cut) + 1])
     n = np.diff(start, append=len(x))
     found = np.stack([np.repeat(np.minimum.reduceat(x["id"], start), n), x["id"], size])[:, np.repeat(n > 1, n)]
     found = found[:, np.lexsort(found[:2])]
-    return found[:, np.diff(found[0], prepend=0).astype(bool) | np.diff(found[1], prepend=0).astype(bool)]
+    first = np.flatnonzero(np.diff(found[0], prepend=0).astype(bool) | np.diff(found[1], prepend=0).astype(bool))
+    return np.concatenate([found[:, first], [np.diff(first, append=found.shape[1])]])
 
 
 def joining_links(sets: list[np.ndarray], group: np.ndarray, asks: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -298,8 +311,8 @@ def grouped(docs: DataFrame) -> DataFrame:
 
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = families(texts, shingle_ranks(described), buckets)
-    large = members.groupBy("family").agg(_blocks(F.sum("size")).alias("blocks")).where("blocks > 1")
-    members = written(members.join(by_key(large), "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))), "set-families")
+    blocks = members.groupBy("family").agg(_blocks(F.sum("size")).alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = written(members.join(by_key(blocks), "family"), "set-families")
     placed = members.select("family", _block_of("blocks").alias("block"), "id", F.col("id").alias("group"), F.lit(True).alias("asks"))
     links = join_families(texts, placed, ["family", "block"])
     links = links.unionAll(links_across(texts, members.where("blocks > 1"), links))

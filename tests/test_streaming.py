@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from siteledger.operators import finance as fin
 from siteledger.operators import reservations as rv
 from siteledger.operators import webhooks as wh
+from siteledger.plans import finance
 from siteledger.streaming import erp_ingest, outbox, signature_status
 from siteledger.streaming.sources import folder_stream
 
@@ -88,3 +89,23 @@ def test_outbox_queues_each_key_once(spark, sf001):
     assert ranks == list(range(1, len(ranks) + 1))
     first = q.orderBy("queue_rank").first()
     assert first.event_time == expected.agg(F.min("event_time")).first()[0]
+
+
+def _in_part_files(source_dir: str, name: str, *others: str) -> str:
+    """A table folder where table ``name`` is a folder of part files and ``others`` are single files."""
+    tables_dir = tempfile.mkdtemp(prefix="tables-")
+    table = pq.read_table(f"{source_dir}/{name}.parquet")
+    half = table.num_rows // 2
+    os.mkdir(f"{tables_dir}/{name}.parquet")
+    for i, part in enumerate((table.slice(0, half), table.slice(half))):
+        pq.write_table(part, f"{tables_dir}/{name}.parquet/part-{i}.parquet")
+    for other in others:
+        os.symlink(f"{source_dir}/{other}.parquet", f"{tables_dir}/{other}.parquet")
+    return tables_dir
+
+
+def test_erp_ingest_reads_a_table_of_part_files(spark, sf001):
+    got = finance.erp_incremental_ingest(spark, _in_part_files(sf001, "erp_movements"), 1)
+    expected = finance.erp_incremental_ingest(spark, sf001)
+    assert _rows(expected, fin.INGEST_COLUMNS)
+    assert _rows(got, fin.INGEST_COLUMNS) == _rows(expected, fin.INGEST_COLUMNS)

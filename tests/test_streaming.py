@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from siteledger.operators import finance as fin
 from siteledger.operators import reservations as rv
 from siteledger.operators import webhooks as wh
-from siteledger.plans import finance
+from siteledger.plans import finance, reservations
 from siteledger.streaming import erp_ingest, outbox, signature_status
 from siteledger.streaming.sources import folder_stream
 
@@ -109,3 +109,11 @@ def test_erp_ingest_reads_a_table_of_part_files(spark, sf001):
     expected = finance.erp_incremental_ingest(spark, sf001)
     assert _rows(expected, fin.INGEST_COLUMNS)
     assert _rows(got, fin.INGEST_COLUMNS) == _rows(expected, fin.INGEST_COLUMNS)
+
+
+def test_outbox_reads_a_table_of_part_files(spark, sf001):
+    cols = ["queue_rank", "event_time", "alert_type", "booking_id", "recipient"]
+    got = reservations.notification_outbox(spark, _in_part_files(sf001, "bookings"), 1)
+    expected = reservations.notification_outbox(spark, sf001)
+    assert _rows(expected, cols)
+    assert _rows(got, cols) == _rows(expected, cols)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from siteledger.operators import finance as fin
 from siteledger.operators import reservations as rv
 from siteledger.operators import webhooks as wh
-from siteledger.plans import finance, reservations
+from siteledger.plans import finance, reservations, signatures
 from siteledger.streaming import erp_ingest, outbox, signature_status
 from siteledger.streaming.sources import folder_stream
 
@@ -117,3 +117,11 @@ def test_outbox_reads_a_table_of_part_files(spark, sf001):
     expected = reservations.notification_outbox(spark, sf001)
     assert _rows(expected, cols)
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_signature_status_reads_a_table_of_part_files(spark, sf001):
+    cols = ["doc", "n_events", "final_status", "last_event_ts"]
+    got = signatures.signature_status_stream(spark, _in_part_files(sf001, "sign_webhooks", "contract_items"), 1)
+    expected = signatures.signature_status_stream(spark, sf001)
+    assert _rows(expected, cols)
+    assert _rows(got, cols) == _rows(expected, cols)

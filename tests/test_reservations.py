@@ -63,6 +63,21 @@ def test_slots_match_brute_force(spark, sf0001):
     assert got == expected
 
 
+def test_placement_keeps_few_blocks_of_a_busy_site():
+    """20,000 stored blocks that overlap leave one block to look at, and later rows find their slots."""
+    def row(i, kept, start, end, first=0, last=0):
+        return {"booking_id": i, "place_key": "1", "K": 2, "need": 1, "kept": kept, "blocking": False,
+                "slot_start": first, "slot_end": last, "s_day": start, "e_day": end}
+
+    blocks: list = []
+    for i in range(20_000):
+        rv._keep_block(blocks, i // 10, i // 10 + 30)
+    assert blocks == [(0, 2029)]
+    rows = [row(1, True, 0, 9, 1, 1), row(2, True, 5, 20, 1, 1), row(3, True, 30, 40, 1, 1), row(4, False, 15, 25), row(5, False, 21, 29), row(6, False, 26, 30)]
+    placed = next(rv._placement_batches(iter([pd.DataFrame(rows)])))
+    assert placed["slot_start"].tolist() == [1, 1, 1, 2, 1, 2]
+
+
 def _holds(spark, rows):
     return spark.createDataFrame(rows, BOOKING_SCHEMA)
 

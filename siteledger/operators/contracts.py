@@ -10,7 +10,7 @@ computed per face-and-period group.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -204,15 +204,13 @@ def reference_set(c: Column) -> Column:
     return F.when(c.startswith("HASHC-"), F.array(c)).otherwise(F.array_sort(F.array_distinct(cleaned)))
 
 
-SHARED_SCHEMA = "file_name string, sheet_row int, group_key string, group_size int"
+LINKED_SCHEMA = "gid string, refs array<string>, group_key string, group_size int"
 
 
-def _shared_components(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Proper-subset components inside one face-and-period group.  Work is done on the distinct
-    reference sets of the group; rows with equal sets link only through another set."""
-    sets = [tuple(s) for s in pdf["refs"]]
-    distinct = sorted(set(sets), key=lambda s: (len(s), s))
-    index = {s: i for i, s in enumerate(distinct)}
+def _linked_sets(ident: str, counted: dict[tuple[str, ...], int]) -> list[tuple]:
+    """Proper-subset components of one face-and-period group, from its distinct reference sets and the rows
+    that have each; rows with equal sets link only through another set."""
+    distinct = sorted(counted, key=lambda s: (len(s), s))
     parent = list(range(len(distinct)))
 
     def find(i):
@@ -232,34 +230,43 @@ def _shared_components(pdf: pd.DataFrame) -> pd.DataFrame:
     members: dict[int, list[int]] = {}
     for i in range(len(distinct)):
         members.setdefault(find(i), []).append(i)
-    ident = str(pdf["ident_text"].iloc[0])
-    keys, sizes = {}, {}
-    row_roots = [find(index[s]) for s in sets]
-    counts = pd.Series(row_roots).value_counts().to_dict()
-    for root, idx in members.items():
+    out = []
+    for idx in members.values():
         if len(idx) < 2:
             continue
-        smallest = distinct[min(idx)]
-        digest = hashlib.sha256(f"{ident}|{','.join(smallest)}".encode("utf-8")).hexdigest().upper()
-        keys[root] = "OCUP-" + digest[:40]
-        sizes[root] = int(counts[root])
-    rows = [(fn, int(sr), keys[r], sizes[r]) for fn, sr, r in zip(pdf["file_name"], pdf["sheet_row"], row_roots) if r in keys]
-    return pd.DataFrame(rows, columns=["file_name", "sheet_row", "group_key", "group_size"])
+        digest = hashlib.sha256(f"{ident}|{','.join(distinct[min(idx)])}".encode("utf-8")).hexdigest().upper()
+        size = sum(counted[distinct[i]] for i in idx)
+        out += [(distinct[i], "OCUP-" + digest[:40], size) for i in idx]
+    return out
+
+
+def _shared_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = [
+            (g.gid, list(refs), key, size)
+            for g in pdf.itertuples(index=False)
+            for refs, key, size in _linked_sets(g.ident_text, {tuple(s): int(n) for s, n in zip(g.sets, g.counts)})
+        ]
+        yield pd.DataFrame(rows, columns=["gid", "refs", "group_key", "group_size"])
 
 
 def shared_groups(keyed: DataFrame) -> DataFrame:
-    """Rows of shared bookings with their ``OCUP-`` group key and group size.  Only face-and-
-    period groups with two or more rows reach Python."""
+    """Rows of shared bookings with their ``OCUP-`` group key and group size."""
     ident_text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in SHARED_IDENTITY])
     rows = keyed.select(
         "file_name", "sheet_row", identity_hash(SHARED_IDENTITY).alias("gid"), ident_text.alias("ident_text"),
         reference_set(F.col("contract_no_filled")).alias("refs"),
     )
-    # Equal sets never link, so only groups holding two or more distinct reference sets can form
-    # a component; copies of the same row (older workbooks) never reach Python.
-    distinct_sets = F.size(F.collect_set("refs").over(Window.partitionBy("gid")))
-    sized = rows.withColumn("_k", distinct_sets).where(F.col("_k") >= 2)
-    return sized.drop("_k").groupBy("gid").applyInPandas(_shared_components, SHARED_SCHEMA)
+    # Equal sets never link, so only groups holding two or more distinct reference sets can form a component.
+    # Python gets one row per such group, with each set once, however many rows have it.
+    sets = rows.groupBy("gid", "refs").agg(F.min("ident_text").alias("ident_text"), F.count(F.lit(1)).alias("n"))
+    groups = sets.groupBy("gid").agg(F.min("ident_text").alias("ident_text"), F.collect_list(F.struct("refs", "n")).alias("s")).where(
+        F.size("s") >= 2
+    )
+    linked = groups.select("gid", "ident_text", F.col("s.refs").alias("sets"), F.col("s.n").alias("counts")).mapInPandas(
+        _shared_components, LINKED_SCHEMA
+    )
+    return rows.join(linked, ["gid", "refs"]).select("file_name", "sheet_row", "group_key", "group_size")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -109,3 +109,10 @@ def test_headers_brute_force(spark, sf001):
     expected = sorted(tuple(r) for r in con.execute(HEADERS_SQL).fetchall())
     got = sorted(tuple(r) for r in ct.contract_headers(keyed).collect())
     assert got == expected
+
+
+def test_shared_groups_compare_each_reference_set_once():
+    counted = {("A",): 1000, ("A", "B"): 2, ("C",): 5}
+    linked = ct._linked_sets("face and period", counted)
+    assert sorted((refs, size) for refs, _, size in linked) == [(("A",), 1002), (("A", "B"), 1002)]
+    assert len({key for _, key, _ in linked}) == 1

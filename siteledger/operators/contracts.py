contract_row_checks: compute the slice periods once

Symptom: contract_row_checks wrote 382 MB of shuffle for 434,000 workbook rows, far more than it reads.
Evidence: the plan worked out the slice periods twice, once for the sliced rows and once for the sequence check, and compared every workbook row with the shared rows twice more.
Fix: the load writes the slice periods once and reads them for both uses; sliced rows are matched to their slice first and only those are compared with the shared rows. contract_control_load does the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2366 -> 1827 s, shuffle 2.77 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.69 GB, longest task 110 -> 86 s, peak JVM execution memory of a task 195 -> 271 MB; at 6 GB of input CPU 9976 -> 8753 s, shuffle 23.88 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.27 GB, longest task 256 -> 216 s, peak JVM execution memory of a task 474 -> 537 MB; with hot keys, at 1 GB of input CPU 1630 -> 1682 s, shuffle 2.80 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.68 GB, longest task 73 -> 84 s, peak JVM execution memory of a task 193 -> 168 MB.

@@ -335,12 +335,15 @@ def sliced_bookings(keyed: DataFrame, shared: DataFrame) -> DataFrame:
 
 def row_slices(keyed: DataFrame, shared: DataFrame, slices: DataFrame) -> DataFrame:
     """Each non-shared workbook row with the slice group and sequence of its period."""
-    in_shared = shared.select("file_name", "sheet_row").distinct()
-    rows = keyed.join(in_shared, ["file_name", "sheet_row"], "left_anti").withColumn("sid", identity_hash(SLICE_IDENTITY))
-    return rows.join(
+    # An outer join and a filter, as an anti join would be moved below the join with the slices and
+    # compare every workbook row with the shared ones instead of the sliced rows alone.
+    in_shared = shared.select("file_name", "sheet_row").distinct().withColumn("_shared", F.lit(True))
+    rows = keyed.withColumn("sid", identity_hash(SLICE_IDENTITY))
+    sliced = rows.join(
         slices.select("sid", "start_date", "end_date", "group_key", "seq", "total_start", "total_end"),
         ["sid", "start_date", "end_date"],
     ).select("file_name", "sheet_row", "group_key", "seq", "start_date", "end_date", "total_start", "total_end")
+    return sliced.join(in_shared, ["file_name", "sheet_row"], "left").where(F.col("_shared").isNull()).drop("_shared")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -23,18 +23,20 @@ class ContractStage:
 
     The typed and keyed rows feed every later step (groups, headers, items, bookings), so they
     are materialised once in the shared checkpoint folder, as are the shared-booking groups.
+    ``keep_slices`` does the same for the slices, for a load that reads them more than once.
     """
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, keep_slices: bool = False):
         self.clean = ct.clean_rows(raw)
         self.keyed = cut_lineage(ct.with_keys(self.clean))
         self.shared = cut_lineage(ct.shared_groups(self.keyed))
-        self.slices = ct.slice_periods(self.keyed, self.shared)
+        slices = ct.slice_periods(self.keyed, self.shared)
+        self.slices = cut_lineage(slices) if keep_slices else slices
         self.row_slice = ct.row_slices(self.keyed, self.shared, self.slices)
 
 
-def _stage(spark: SparkSession, tables_dir: str) -> ContractStage:
-    return ContractStage(Tables(spark, tables_dir).contract_rows)
+def _stage(spark: SparkSession, tables_dir: str, keep_slices: bool = False) -> ContractStage:
+    return ContractStage(Tables(spark, tables_dir).contract_rows, keep_slices)
 
 
 def clean_contract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def contract_status_update(spark: SparkSession, tables_dir: str, as_of=AS_OF, ta
 
 
 def contract_row_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    st = _stage(spark, tables_dir)
+    st = _stage(spark, tables_dir, keep_slices=True)
     return ct.contract_row_checks(st.clean, st.shared, st.row_slice, st.slices)
 
 
@@ -137,7 +139,7 @@ def contract_control_load(spark: SparkSession, tables_dir: str, as_of=AS_OF, tar
     again against the written versions reports every row unchanged.
     """
     t = Tables(spark, tables_dir)
-    st = ContractStage(t.contract_rows)
+    st = ContractStage(t.contract_rows, keep_slices=True)
     ct.assert_loadable(ct.contract_row_checks(st.clean, st.shared, st.row_slice, st.slices))
     target_dir = target_dir or scratch_path(spark, "contract_control")
     previous = _previous_versions(spark, target_dir)

@@ -96,6 +96,27 @@ def test_sliced_example(spark):
     assert {r.n_periods for r in rows} == {3} and rows[0].total_end == dt.date(2025, 3, 10)
 
 
+def test_row_slices_leave_out_shared_rows(spark):
+    january = {"start_date": "01/01/2025", "end_date": "31/01/2025"}
+    february = {"start_date": "01/02/2025", "end_date": "28/02/2025"}
+    raw = _raw(spark, [
+        {"contract_no": "1", **january}, {"contract_no": "1-2", **january}, {"contract_no": "3", **january},
+        {"contract_no": "4", **february}, {"contract_no": "4", "sheet_row": 5, **february},
+        {"contract_no": "5", "file_name": None, **february}, {"contract_no": "6", "start_date": "01/03/2025"},
+    ])
+    keyed = ct.with_keys(ct.clean_rows(raw))
+    shared = ct.shared_groups(keyed)
+    assert sorted(r.sheet_row for r in shared.collect()) == [2, 3]
+    rows = ct.row_slices(keyed, shared, ct.slice_periods(keyed, shared)).collect()
+    assert sorted((r.sheet_row, r.file_name or "", r.seq) for r in rows) == [
+        (4, "book.xlsx", 1), (5, "book.xlsx", 2), (5, "book.xlsx", 2), (7, "", 2)]
+
+
+def test_row_checks_compute_the_slices_once(spark, sf0001):
+    checks = jobs.contract_row_checks(spark, sf0001)
+    assert "Window" not in checks._jdf.queryExecution().executedPlan().toString()
+
+
 def test_staging_csv_round_trip(spark, odd_dir):
     rows = spark.read.parquet(f"{odd_dir}/contract_rows.parquet")
     back = csv_roundtrip(rows, tempfile.mkdtemp(prefix="staging-") + "/csv")

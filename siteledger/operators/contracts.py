@@ -36,6 +36,7 @@ SHARED_IDENTITY = ("entry_date", "site_code", "face", "quota", "start_date", "en
 SLICE_IDENTITY = ("entry_date", "quota", "site_code", "face", "document_type", "proposal_no", "company", "tax_id", "brand")
 BASE36 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SEP = "\u0001"
+_CELL_SEP = "\u00a0"  # cleaned cells never hold a no-break space
 
 
 # ---------------------------------------------------------------------------------------------
@@ -187,8 +188,8 @@ def contract_keys(raw: DataFrame) -> DataFrame:
 
 def identity_hash(cols: Iterable[str]) -> Column:
     """A null-safe hash of several cleaned columns (cleaned text is never empty, so null and
-    empty cannot collide)."""
-    return F.sha2(F.concat_ws(_SEP, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]), 256)
+    empty cannot collide), as 32 bytes: half the size of its hex digits in every shuffle."""
+    return F.unhex(F.sha2(F.concat_ws(_SEP, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]), 256))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -252,20 +253,16 @@ def _shared_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 def shared_groups(keyed: DataFrame) -> DataFrame:
     """Rows of shared bookings with their ``OCUP-`` group key and group size."""
-    ident_text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in SHARED_IDENTITY])
-    rows = keyed.select(
-        "file_name", "sheet_row", identity_hash(SHARED_IDENTITY).alias("gid"), ident_text.alias("ident_text"),
-        reference_set(F.col("contract_no_filled")).alias("refs"),
-    )
+    # The identity is short text that compresses well, so it is the key itself rather than its hash.
+    gid = F.concat_ws(_CELL_SEP, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in SHARED_IDENTITY])
+    rows = keyed.select("file_name", "sheet_row", gid.alias("gid"), reference_set(F.col("contract_no_filled")).alias("refs"))
     # Equal sets never link, so only groups holding two or more distinct reference sets can form a component.
     # Python gets one row per such group, with each set once, however many rows have it.
-    sets = rows.groupBy("gid", "refs").agg(F.min("ident_text").alias("ident_text"), F.count(F.lit(1)).alias("n"))
-    groups = sets.groupBy("gid").agg(F.min("ident_text").alias("ident_text"), F.collect_list(F.struct("refs", "n")).alias("s")).where(
-        F.size("s") >= 2
-    )
-    linked = groups.select("gid", "ident_text", F.col("s.refs").alias("sets"), F.col("s.n").alias("counts")).mapInPandas(
-        _shared_components, LINKED_SCHEMA
-    )
+    sets = rows.groupBy("gid", "refs").agg(F.count(F.lit(1)).alias("n"))
+    groups = sets.groupBy("gid").agg(F.collect_list(F.struct("refs", "n")).alias("s")).where(F.size("s") >= 2)
+    linked = groups.select(
+        "gid", F.translate("gid", _CELL_SEP, "|").alias("ident_text"), F.col("s.refs").alias("sets"), F.col("s.n").alias("counts")
+    ).mapInPandas(_shared_components, LINKED_SCHEMA)
     return rows.join(linked, ["gid", "refs"]).select("file_name", "sheet_row", "group_key", "group_size")
 
 
@@ -274,17 +271,21 @@ def shared_groups(keyed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
+def _outside_shared(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rows that are in no shared booking.  An outer join and a filter, as an anti join would be
+    moved below the columns and joins that ``rows`` comes from and shuffle all that they need."""
+    in_shared = shared.select("file_name", "sheet_row").distinct().withColumn("_shared", F.lit(True))
+    return rows.join(in_shared, ["file_name", "sheet_row"], "left").where(F.col("_shared").isNull()).drop("_shared")
+
+
 def slice_periods(keyed: DataFrame, shared: DataFrame) -> DataFrame:
     """Gaps and islands over distinct periods of each slice identity among non-shared rows: a
     period continues the island when it starts the day after the previous one ends.  Returns
     one row per distinct period of islands with 2 or more periods."""
-    in_shared = shared.select("file_name", "sheet_row").distinct()
-    rows = keyed.join(in_shared, ["file_name", "sheet_row"], "left_anti").where(
-        F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-    )
-    periods = rows.select(identity_hash(SLICE_IDENTITY).alias("sid"), *SLICE_IDENTITY, "start_date", "end_date").dropDuplicates(
-        ["sid", "start_date", "end_date"]
+    rows = keyed.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).select(
+        "file_name", "sheet_row", identity_hash(SLICE_IDENTITY).alias("sid"), "site_code", "face", "start_date", "end_date"
     )
+    periods = _outside_shared(rows, shared).drop("file_name", "sheet_row").dropDuplicates(["sid", "start_date", "end_date"])
     w = Window.partitionBy("sid").orderBy("start_date", "end_date")
     prev_end = F.lag("end_date").over(w)
     brk = F.when(prev_end.isNotNull() & (F.col("start_date") == F.date_add(prev_end, 1)), 0).otherwise(1)
@@ -302,7 +303,7 @@ def slice_periods(keyed: DataFrame, shared: DataFrame) -> DataFrame:
     ).where(F.col("n_periods") >= 2)
     whole_month = (F.dayofmonth("start_date") == 1) & (F.col("end_date") == F.last_day("start_date"))
     return grouped.select(
-        F.concat(F.lit("FAT-"), F.upper(F.sha2(F.concat_ws("|", "sid", F.date_format("total_start", "yyyy-MM-dd")), 256)).substr(1, 40)).alias("group_key"),
+        F.concat(F.lit("FAT-"), F.upper(F.sha2(F.concat_ws("|", F.lower(F.hex("sid")), F.date_format("total_start", "yyyy-MM-dd")), 256)).substr(1, 40)).alias("group_key"),
         "sid",
         F.col("seq").cast("int"),
         F.col("n_periods").cast("int"),
@@ -335,15 +336,12 @@ def sliced_bookings(keyed: DataFrame, shared: DataFrame) -> DataFrame:
 
 def row_slices(keyed: DataFrame, shared: DataFrame, slices: DataFrame) -> DataFrame:
     """Each non-shared workbook row with the slice group and sequence of its period."""
-    # An outer join and a filter, as an anti join would be moved below the join with the slices and
-    # compare every workbook row with the shared ones instead of the sliced rows alone.
-    in_shared = shared.select("file_name", "sheet_row").distinct().withColumn("_shared", F.lit(True))
     rows = keyed.withColumn("sid", identity_hash(SLICE_IDENTITY))
     sliced = rows.join(
         slices.select("sid", "start_date", "end_date", "group_key", "seq", "total_start", "total_end"),
         ["sid", "start_date", "end_date"],
     ).select("file_name", "sheet_row", "group_key", "seq", "start_date", "end_date", "total_start", "total_end")
-    return sliced.join(in_shared, ["file_name", "sheet_row"], "left").where(F.col("_shared").isNull()).drop("_shared")
+    return _outside_shared(sliced, shared)
 
 
 # ---------------------------------------------------------------------------------------------

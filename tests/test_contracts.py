@@ -117,6 +117,27 @@ def test_row_checks_compute_the_slices_once(spark, sf0001):
     assert "Window" not in checks._jdf.queryExecution().executedPlan().toString()
 
 
+def test_booking_group_keys(spark):
+    january = {"start_date": "01/01/2025", "end_date": "31/01/2025"}
+    february = {"start_date": "01/02/2025", "end_date": "28/02/2025"}
+    raw = _raw(spark, [
+        {"contract_no": "1", "quota": None, **january}, {"contract_no": "1-2", "quota": None, **january},
+        {"contract_no": "7", "site_code": "A|B", "face": "C", **january}, {"contract_no": "7-8", "site_code": "A", "face": "B|C", **january},
+        {"contract_no": "3", **january}, {"contract_no": "4", **february},
+    ])
+    keyed = ct.with_keys(ct.clean_rows(raw))
+    shared = ct.shared_groups(keyed)
+    text = "2024-12-01|1000|1000A||2025-01-01|2025-01-31|1"
+    expected = "OCUP-" + hashlib.sha256(text.encode()).hexdigest().upper()[:40]
+    assert sorted((r.sheet_row, r.group_key) for r in shared.collect()) == [(2, expected), (3, expected)]
+    slices = ct.slice_periods(keyed, shared)
+    identity = "\u0001".join(["2024-12-01", "540", "1000", "1000A", "CONTRATO", "", "Empresa Teste", "12345678000190", "MARCA"])
+    sid = hashlib.sha256(identity.encode())
+    expected = "FAT-" + hashlib.sha256(f"{sid.hexdigest()}|2025-01-01".encode()).hexdigest().upper()[:40]
+    assert {(r.group_key, r.seq) for r in slices.collect()} == {(expected, 1), (expected, 2)}
+    assert bytes(slices.first().sid) == sid.digest()
+
+
 def test_staging_csv_round_trip(spark, odd_dir):
     rows = spark.read.parquet(f"{odd_dir}/contract_rows.parquet")
     back = csv_roundtrip(rows, tempfile.mkdtemp(prefix="staging-") + "/csv")

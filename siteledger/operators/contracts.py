contract_headers: send each workbook row on once

Symptom: contract_headers wrote 290 MB of shuffle for 434,000 workbook rows, far more than it reads.
Evidence: the two distinct counts, of sites and of faces, tripled every row and shuffled the copies twice (167 MB); the search for repeated rows also moved the 64-character item key, which follows from the other columns.
Fix: sites and faces are counted as sets in the same pass as the other values, and repeated rows are found without the item key. contract_control_load uses the same code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1321 -> 1118 s, shuffle 3.09 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 79 -> 75 s, peak JVM execution memory of a task 327 -> 185 MB; at 6 GB of input CPU 6723 -> 5539 s, shuffle 19.61 -> 9.88 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.54 GB, longest task 213 -> 197 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 1450 -> 1228 s, shuffle 3.23 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 94 -> 85 s, peak JVM execution memory of a task 327 -> 218 MB.

@@ -358,7 +358,8 @@ VALUE_COLUMNS = (
 def contract_headers(keyed: DataFrame) -> DataFrame:
     """One header per contract key: attributes as maxima, distinct sites and faces, money sums
     (null as 0).  Exact repeats of a row count once."""
-    rows = keyed.select(*[c for c in VALUE_COLUMNS if c not in ("file_name", "sheet_row")]).distinct()
+    # The item key follows from the other values, so repeats are found without it.
+    rows = keyed.select(*[c for c in VALUE_COLUMNS if c not in ("file_name", "sheet_row", "item_key")]).distinct()
     zero = F.lit(0).cast("decimal(19,2)")
     return rows.groupBy("contract_key").agg(
         F.max("contract_no_filled").alias("contract_no"),
@@ -367,8 +368,10 @@ def contract_headers(keyed: DataFrame) -> DataFrame:
         F.max("brand").alias("brand"),
         F.max("entry_date").alias("entry_date"),
         F.max("signed_date").alias("signed_date"),
-        F.countDistinct("site_code").alias("n_sites"),
-        F.countDistinct("face").alias("n_faces"),
+        # Counted as sets, each row is sent on once; two distinct counts would send it three times.
+        # A set holds no more than the different sites or faces of one contract.
+        F.size(F.collect_set("site_code")).cast("long").alias("n_sites"),
+        F.size(F.collect_set("face")).cast("long").alias("n_faces"),
         F.sum(F.coalesce("net_monthly", zero)).cast("decimal(19,2)").alias("net_monthly_sum"),
         F.sum(F.coalesce("net_total", zero)).cast("decimal(19,2)").alias("net_total_sum"),
     )

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
 
 from siteledger.operators import contracts as ct
 
@@ -111,6 +112,19 @@ def test_headers_brute_force(spark, sf001):
     assert got == expected
 
 
+def test_headers_count_blank_and_repeated_rows(spark, sf0001):
+    keyed, _ = _keyed(spark, sf0001)
+    row = keyed.limit(1).withColumns({"contract_key": F.lit("K"), "net_total": F.lit(5).cast("decimal(19,2)"), "net_monthly": F.lit(None).cast("decimal(19,2)")})
+    blank = row.withColumns({c: F.lit(None).cast("string") for c in ("site_code", "face")})
+    other = row.withColumn("face", F.lit("another face"))
+    headers = ct.contract_headers(row.unionByName(row).unionByName(blank).unionByName(other))
+    assert "Expand" not in headers._jdf.queryExecution().executedPlan().toString()
+    (got,) = headers.collect()
+    assert (got.n_sites, got.n_faces, got.net_total_sum, got.net_monthly_sum) == (1, 2, 15, 0)
+    (empty,) = ct.contract_headers(blank).collect()
+    assert (empty.n_sites, empty.n_faces) == (0, 0)
+
+
 def test_shared_groups_compare_each_reference_set_once():
     counted = {("A",): 1000, ("A", "B"): 2, ("C",): 5}
     linked = ct._linked_sets("face and period", counted)
